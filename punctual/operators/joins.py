@@ -1,0 +1,39 @@
+"""Joins against small sides whose size is checked before they are broadcast.
+
+A side derived from the data (a list of qualifying carriers, a lookup
+table) is only broadcast after counting it: the count runs on the cached,
+already aggregated side, so the check costs one small job.  Beyond the limit
+the join is left to the planner (sort-merge with adaptive skew splitting).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a checked side is broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``small`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged."""
+    small = small.cache()
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small
+
+
+def semi_join_small(big: DataFrame, keys: DataFrame, on: list[str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``on`` columns occur in ``keys`` (left-semi join)."""
+    joined = big.join(checked_broadcast(keys.select(*on).distinct(), max_rows), on, "left_semi")
+    return joined.select(*big.columns)
+
+
+def anti_join_small(big: DataFrame, keys: DataFrame, on: list[str] | Column, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``big`` with no match in ``keys`` (left-anti join)."""
+    return big.join(checked_broadcast(keys, max_rows), on, "left_anti").select(*big.columns)
+
+
+def left_join_small(big: DataFrame, small: DataFrame, on, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Left join of ``big`` with a checked small side."""
+    return big.join(checked_broadcast(small, max_rows), on, "left")
