@@ -124,7 +124,8 @@ def most_frequent_value(df: DataFrame, column: str) -> str | None:
     return None if top is None else top[column]
 
 
-def exploration_frame(text_rows: DataFrame, origin: str, threshold: float = DELAY_THRESHOLD_MINUTES) -> DataFrame:
+def exploration_frame(text_rows: DataFrame, origin: str, threshold: float = DELAY_THRESHOLD_MINUTES,
+                      keep: list[str] | None = None) -> DataFrame:
     """The exploration's working frame from positionally named text rows.
 
     Ten columns kept, rows of one origin with a readable departure delay;
@@ -139,7 +140,7 @@ def exploration_frame(text_rows: DataFrame, origin: str, threshold: float = DELA
             num("Year").alias("Year"), num("Month").alias("Month"), num("Day").alias("Day"),
             num("Dow").alias("Dow"), "Carrier", "Origin", "Dest",
             num("DepDelay").alias("DepDelay"), num("CRSDepTime").alias("CRSDepTime"),
-            num("Distance").alias("Distance"),
+            num("Distance").alias("Distance"), *(keep or []),
         )
         .filter(F.col("DepDelay").isNotNull())
         .withColumn("Delayed", F.col("DepDelay") >= F.lit(threshold))

@@ -7,6 +7,7 @@ a DataFrame; the ``*_SQL`` constants state the same result in DuckDB SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from punctual.operators import calendar as cal_ops
 from punctual.operators import prepare as prep
@@ -69,6 +70,18 @@ def exploration_frame(spark: SparkSession, tables_dir: str, n: int = 2_500_000,
     return prep.exploration_frame(concat_years(spark, tables_dir, n), origin)
 
 
+def exploration_frame_with_order(spark: SparkSession, tables_dir: str, n: int = 2_500_000,
+                                 origin: str | None = None) -> DataFrame:
+    """The exploration frame with its file order: table_order (2015 = 0, 2016 = 1), source_file, line_no."""
+    origin = default_origin(spark, tables_dir) if origin is None else origin
+    t = tables(spark, tables_dir)
+    keep = ["table_order", "source_file", "line_no"]
+    first = t.departures(2015).withColumn("table_order", F.lit(0))
+    second = sources.first_rows_in_file_order(t.departures(2016), n).withColumn("table_order", F.lit(1))
+    rows = sources.positional_text_frame(first, keep).unionByName(sources.positional_text_frame(second, keep))
+    return prep.exploration_frame(rows, origin, keep=keep)
+
+
 _TOP_ORIGIN_SQL = "(SELECT origin FROM raw GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1)"
 
 EXPLORATION_FRAME_CTE_SQL = f"""

@@ -130,12 +130,15 @@ def capped_file_scan(df: DataFrame, n: int = 2_500_000) -> DataFrame:
     return first_rows_in_file_order(df, n).select(*RAW_COLUMNS)
 
 
-def positional_text_frame(df: DataFrame) -> DataFrame:
-    """Keep the first 29 columns by position and name them as the analysis does."""
+def positional_text_frame(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Keep the first 29 columns by position and name them as the analysis does.
+
+    ``keep`` names further columns (for example the delivered line) to carry along.
+    """
     first = df.columns[: len(TYPED_COLUMNS)]
     if len(first) != len(TYPED_COLUMNS):
         raise ValueError(f"expected at least {len(TYPED_COLUMNS)} columns, got {len(df.columns)}")
-    return df.select(*first).toDF(*TYPED_COLUMNS)
+    return df.select(*[F.col(c).alias(n) for c, n in zip(first, TYPED_COLUMNS)], *(keep or []))
 
 
 def concat_years(first_year: DataFrame, second_year: DataFrame, n: int = 2_500_000) -> DataFrame:
