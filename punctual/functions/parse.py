@@ -59,16 +59,11 @@ def delayed_flag(delay: Column | str, threshold: float = DELAY_THRESHOLD_MINUTES
 def flight_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """The date (year, month, day) when the three parts form a real date, else null.
 
-    Parts may be ints or doubles; a fractional part, an out-of-range part or a
-    day past the end of its month (Feb 29 of a common year, April 31) gives
-    null.  The guarded form keeps ANSI mode from raising on bad rows.
+    The year is a whole number; month and day may be whole-valued doubles.
+    A fractional part, an out-of-range part or a day past the end of its
+    month (Feb 29 of a common year, April 31) gives null, and nothing
+    raises under ANSI mode.  Each part is referenced once, so the expression
+    stays cheap even when the optimizer inlines the parts' own expressions.
     """
-    y, m, d = _col(year), _col(month), _col(day)
-    whole = (
-        y.between(1, 9999) & (y == F.floor(y))
-        & m.between(1, 12) & (m == F.floor(m))
-        & d.between(1, 31) & (d == F.floor(d))
-    )
-    first = F.make_date(y.cast("int"), m.cast("int"), F.lit(1))
-    candidate = F.date_add(first, (d - 1).cast("int"))
-    return F.when(whole & (F.month(candidate) == m), candidate)
+    text = F.format_string("%04d-%s-%s", _col(year), _col(month).cast("double"), _col(day).cast("double"))
+    return F.try_to_date(text, "yyyy-M.0-d.0")

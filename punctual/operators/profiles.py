@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punctual.functions import flight_date
 from punctual.operators.joins import semi_join_small
 from punctual.operators.prepare import filter_origin, most_frequent_value
 
@@ -118,17 +117,18 @@ def daily_delay_series(spark: SparkSession, features: DataFrame,
                        trailing_days: int = 7) -> DataFrame:
     """Flights, delays and rate per calendar day of [start, end], with a trailing rate.
 
-    Days without flights appear with zeros.  The trailing window runs over
-    the (bounded) list of days, after the rows are aggregated per day.
+    Rows are counted per (Year, Month, Day) first (a partial aggregate), and
+    the day list of the span is left-joined to those counts on the three
+    parts, so only real dates of the span match and days without flights
+    appear with zeros.  The trailing window runs over the bounded day list.
     """
-    day = flight_date("Year", "Month", "Day")
-    counts = (
-        features.select(day.alias("flight_date"), "Delayed")
-        .filter(F.col("flight_date").between(F.lit(start), F.lit(end)))
-        .groupBy("flight_date").agg(*rate_columns())
-    )
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("flight_date"))
-    series = days.join(counts, "flight_date", "left").select(
+    counts = features.groupBy("Year", "Month", "Day").agg(*rate_columns())
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("flight_date")).select(
+        "flight_date", F.year("flight_date").alias("d_year"), F.month("flight_date").cast("double").alias("d_month"),
+        F.dayofmonth("flight_date").cast("double").alias("d_day"))
+    on = ((days["d_year"] == counts["Year"]) & (days["d_month"] == counts["Month"])
+          & (days["d_day"] == counts["Day"]))
+    series = days.join(counts, on, "left").select(
         "flight_date",
         F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
         F.coalesce("delayed", F.lit(0)).cast("bigint").alias("delayed"),

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions import flight_date, is_present, parse_double, parse_int
+from punctual.functions import flight_date, is_present, number_text, parse_double, parse_int
 from punctual.operators.joins import anti_join_small
 from punctual.schema import CAUSE_COLUMNS, DOUBLE_COLUMNS, NUMERIC_COLUMNS, RAW_SOURCE_COLUMNS, TYPED_COLUMNS
 
@@ -44,33 +44,64 @@ def numeric_parse_report(raw: DataFrame) -> DataFrame:
 
 def quarantine_reasons(raw: DataFrame, start: dt.date = dt.date(2015, 1, 1),
                        end: dt.date = dt.date(2016, 12, 31)) -> DataFrame:
-    """Raw rows with a ``reasons`` array (distinct reasons in ascending text order, maybe empty)."""
+    """Raw rows with a ``reasons`` array (distinct reasons in ascending text order, maybe empty).
+
+    Each numeric field's text is matched once, into its own column; the
+    typed values and the reasons are then cheap expressions over those
+    columns.  The helper columns are dropped from the result.
+    """
+    helpers = [number_text(RAW_NAME[n]).alias(f"_t_{n}") for n in NUMERIC_COLUMNS]
+    staged = raw.select("*", *helpers)
+
+    def typed(name: str):
+        value = F.col(f"_t_{name}").cast("double")
+        return value if name in DOUBLE_COLUMNS else value.try_cast("int")
+
     bad_number = F.lit(False)
     for name in NUMERIC_COLUMNS:
-        bad_number = bad_number | (is_present(RAW_NAME[name]) & _typed(name).isNull())
-    day = flight_date(_typed("Year"), _typed("Month"), _typed("Day"))
-    hhmm = _typed("CRSDepTime")
+        text = F.col(RAW_NAME[name])
+        bad_number = bad_number | (F.col(f"_t_{name}").isNull() & text.isNotNull() & ~text.rlike(r"^\s*$"))
+    day = flight_date(typed("Year"), typed("Month"), typed("Day"))
+    hhmm = typed("CRSDepTime")
     bad_time = hhmm.isNotNull() & ~(hhmm.between(0, 2400) & (F.pmod(hhmm, F.lit(100.0)) < 60))
-    cancelled = _typed("Cancelled")
+    cancelled = typed("Cancelled")
     tags = [
         F.when(F.coalesce(~cancelled.isin(0, 1), F.lit(True)), F.lit("bad_cancelled")),
         F.when(day.isNull(), F.lit("bad_date")),
         F.when(bad_number, F.lit("bad_number")),
         F.when(bad_time, F.lit("bad_time")),
-        F.when(_typed("DepDelay").isNull(), F.lit("no_delay")),
+        F.when(typed("DepDelay").isNull(), F.lit("no_delay")),
         F.when(day.isNotNull() & ~day.between(F.lit(start), F.lit(end)), F.lit("outside_calendar")),
     ]
-    return raw.withColumn("reasons", F.array_sort(F.array_compact(F.array(*tags))))
+    reasons = F.array_sort(F.array_compact(F.array(*tags)))
+    return staged.withColumn("reasons", reasons).drop(*[f"_t_{n}" for n in NUMERIC_COLUMNS])
 
 
 def validate_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw rows into (tagged rows: source_file, line_no, reasons; clean raw rows)."""
+    """Split raw rows into (tagged rows: source_file, line_no, reasons; clean raw rows), lazily."""
     tagged = quarantine_reasons(raw)
     bad = tagged.filter(F.size("reasons") > 0).select("source_file", "line_no", "reasons")
     clean = tagged.filter(F.size("reasons") == 0).drop("reasons")
     return bad, clean
 
 
+def write_quarantine_split(spark, raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Tag every raw row once and write it, partitioned by whether it is quarantined.
+
+    One scan and one write serve both outputs: the quarantine table is the
+    ``quarantined=true`` partition (source_file, line_no, reasons), the clean
+    rows to pass on to feature preparation are the ``quarantined=false``
+    partition.  Reading a partition back touches only its own folder.
+    """
+    tagged = quarantine_reasons(raw).withColumn("quarantined", F.size("reasons") > 0)
+    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    stored = spark.read.parquet(path)
+    flag = F.col("quarantined").cast("boolean")
+    bad = stored.filter(flag).select("source_file", "line_no", "reasons")
+    clean = stored.filter(~flag).drop("reasons", "quarantined")
+    return bad, clean
+
+
 def distinct_raw_rows(raw_with_table: DataFrame) -> DataFrame:
     """One row per distinct delivered line of each table, with its number of copies.
 

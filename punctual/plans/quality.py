@@ -13,6 +13,7 @@ from punctual.operators import prepare as prep
 from punctual.operators import quality
 from punctual.plans.common import features, tables
 from punctual.plans.sql_text import int_sql, number_sql, with_features
+from punctual.sources import feature_store as store
 from punctual.schema import DOUBLE_COLUMNS, NUMERIC_COLUMNS, RAW_SOURCE_COLUMNS, TYPED_COLUMNS
 
 _RAW = dict(zip(TYPED_COLUMNS, RAW_SOURCE_COLUMNS))
@@ -39,9 +40,15 @@ NUMERIC_PARSE_REPORT_SQL = with_features("\nUNION ALL\n".join(
 ))
 
 
+def quarantine_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the tagged raw rows (quarantined or clean) and return (quarantine table, clean rows)."""
+    path = out_path or store.table_path(spark, "quarantine", tables_dir)
+    return quality.write_quarantine_split(spark, tables(spark, tables_dir).all_departures(), path)
+
+
 def validate_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows breaking a data rule, with their sorted reasons."""
-    bad, _ = quality.validate_and_quarantine(tables(spark, tables_dir).all_departures())
+    """Raw rows breaking a data rule, with their sorted reasons, from the written quarantine table."""
+    bad, _ = quarantine_job(spark, tables_dir)
     return bad
 
 
