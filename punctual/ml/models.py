@@ -128,7 +128,8 @@ def _scored_columns(scored: DataFrame, at_half_is_delay: bool) -> DataFrame:
 
 
 def balanced_logistic_regression(features: DataFrame, train_year: int = 2015, test_year: int = 2016,
-                                 inverse_regularisation: float = 1.0, max_iter: int = 200) -> YearSplitRun:
+                                 inverse_regularisation: float = 1.0, max_iter: int = 100,
+                                 tol: float = 1e-6) -> YearSplitRun:
     """Logistic regression with an L2 penalty and balanced class weights, on unscaled features.
 
     The penalty ``0.5 * |w|^2 / C`` on a weighted sum of losses corresponds to
@@ -137,17 +138,18 @@ def balanced_logistic_regression(features: DataFrame, train_year: int = 2015, te
     class weights are two numbers, applied as a column expression.
     """
     train, test = _year_split_rows(features, train_year, test_year)
+    train = train.cache()
     counts = {r["Delayed"]: r["n"] for r in train.groupBy("Delayed").agg(F.count(F.lit(1)).alias("n")).collect()}
     n, k = sum(counts.values()), len(counts)
     weight = F.lit(1.0)
     for label, n_c in counts.items():
         weight = F.when(F.col("Delayed") == label, F.lit(n / (k * n_c))).otherwise(weight)
-    train = train.withColumn("w", weight).cache()
+    cached, train = train, train.withColumn("w", weight)
     lr = LogisticRegression(featuresCol="features", labelCol="Delayed", weightCol="w",
                             regParam=1.0 / (inverse_regularisation * n), elasticNetParam=0.0,
-                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-8)
+                            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
     model = lr.fit(train)
-    train.unpersist()
+    cached.unpersist()
     return YearSplitRun(_scored_columns(model.transform(test), at_half_is_delay=True))
 
 
