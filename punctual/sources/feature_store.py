@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from punctual.operators.joins import semi_join_small
 from punctual.schema import FEATURE_COLUMNS, FEATURE_SCHEMA
 
 KEY_COLUMNS = ["source_file", "line_no"]
@@ -91,8 +92,7 @@ def merge_keyed_features(spark: SparkSession, path: str, incoming: DataFrame) ->
     incoming = incoming.dropDuplicates(KEY_COLUMNS).select(*KEYED_FEATURE_SCHEMA.fieldNames())
     current = _read_if_present(spark, path)
     if current is not None:
-        files = incoming.select("source_file").distinct()
-        touched = current.join(files, "source_file", "left_semi")
+        touched = semi_join_small(current, incoming.select("source_file"), ["source_file"])
         kept = touched.join(incoming.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
         merged = kept.select(*KEYED_FEATURE_SCHEMA.fieldNames()).unionByName(incoming)
     else:

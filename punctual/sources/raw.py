@@ -90,38 +90,43 @@ class DepartureTables:
         return read_airports(self.spark, self.path("airports"))
 
 
+def _boundary(counts: DataFrame, order: list[str], n: int):
+    """The first row (in ``order``) of a small count table whose running total of ``rows`` reaches n."""
+    running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.withColumn("upto", F.sum("rows").over(running))
+            .filter(F.col("upto") >= F.lit(n)).orderBy(*order).first())
+
+
 def first_rows_in_file_order(df: DataFrame, n: int, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """The first ``n`` rows of a raw table in file order (source_file, then line_no).
 
-    Repeated rows count one by one.  Instead of a global sort, the table is
-    counted per block of ``block_lines`` lines of one file (a partial
-    aggregate), a running total over the block counts finds the single block
-    holding the n-th row, and a filter on that boundary keeps every row
-    before it.  Only the boundary block (at most ``block_lines`` lines and
-    their copies) is ranked row by row.  The filter on source_file can skip
-    row groups at the scan.
+    Repeated rows count one by one.  Instead of a global sort, rows are
+    counted per delivered file (a partial aggregate; one row per file), a
+    running total over the files finds the file holding the n-th row, the
+    same is done over blocks of ``block_lines`` lines of that one file, and
+    only the boundary block (at most ``block_lines`` lines and their copies)
+    is ranked row by row.  Every window runs over a table bounded by the
+    delivery layout (files, blocks of one file, lines of one block), never
+    by the size of the data; the file filters can skip row groups at the scan.
     """
     if n <= 0:
         return df.limit(0)
-    block = F.floor(F.col("line_no") / F.lit(block_lines))
-    counts = df.groupBy("source_file", block.alias("block")).agg(F.count(F.lit(1)).alias("rows"))
-    running = Window.orderBy("source_file", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    boundary = (
-        counts.withColumn("upto", F.sum("rows").over(running))
-        .filter(F.col("upto") >= F.lit(n))
-        .orderBy("source_file", "block")
-        .select("source_file", "block", "rows", "upto")
-        .first()
-    )
-    if boundary is None:
+    files = df.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    edge_file = _boundary(files, ["source_file"], n)
+    if edge_file is None:
         return df
-    file_b, block_b = boundary["source_file"], boundary["block"]
-    need = n - (boundary["upto"] - boundary["rows"])
-    src, blk = F.col("source_file"), block
-    before = (src < F.lit(file_b)) | ((src == F.lit(file_b)) & (blk < F.lit(block_b)))
-    inside = (src == F.lit(file_b)) & (blk == F.lit(block_b))
+    name = edge_file["source_file"]
+    need = n - (edge_file["upto"] - edge_file["rows"])
+    block = F.floor(F.col("line_no") / F.lit(block_lines))
+    in_file = df.filter(F.col("source_file") == F.lit(name))
+    blocks = in_file.groupBy(block.alias("block")).agg(F.count(F.lit(1)).alias("rows"))
+    edge_block = _boundary(blocks, ["block"], need)
+    need_in_block = need - (edge_block["upto"] - edge_block["rows"])
+    before = (F.col("source_file") < F.lit(name)) | (
+        (F.col("source_file") == F.lit(name)) & (block < F.lit(edge_block["block"])))
     position = F.row_number().over(Window.orderBy("line_no"))
-    edge = df.filter(inside).withColumn("_pos", position).filter(F.col("_pos") <= need).drop("_pos")
+    edge = (in_file.filter(block == F.lit(edge_block["block"])).withColumn("_pos", position)
+            .filter(F.col("_pos") <= need_in_block).drop("_pos"))
     return df.filter(before).unionByName(edge)
 
 
