@@ -190,6 +190,33 @@ def taxi_out_by_origin_hour(features_with_taxi: DataFrame, min_rows: int = 10) -
         "Origin", "Hour", "flights", "mean_taxi_out", "rate")
 
 
+def delay_rate_by_carrier_and_hour(features: DataFrame, min_rows: int = 10) -> DataFrame:
+    """Rates per (Carrier, Hour) with more than ``min_rows`` flights.
+
+    The interaction the separate carrier and hour profiles cannot show: a
+    carrier may be late mainly in the evening bank.  One partial aggregate;
+    the output has at most carriers x 25 rows.
+    """
+    rows = features.filter(F.col("Carrier").isNotNull() & F.col("Hour").isNotNull())
+    return rate_by(rows, ["Carrier", "Hour"]).filter(F.col("flights") > F.lit(min_rows))
+
+
+def feature_table_drift(features: DataFrame) -> DataFrame:
+    """Per (Year, Month): feature rows and the share lacking holiday distance, hour or distance.
+
+    A month whose share of missing values jumps points at a delivery that
+    changed format or fell outside the holiday calendar.  Rows without a
+    month form their own group, so no row is left out of the totals.
+    """
+    missing = {"hdays": "HDays", "hour": "Hour", "distance": "Distance"}
+    counts = features.groupBy("Year", "Month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"no_{k}") for k, c in missing.items()],
+    )
+    shares = [(F.col(f"no_{k}") / F.col("rows")).alias(f"share_no_{k}") for k in missing]
+    return counts.select("Year", "Month", "rows", *[f"no_{k}" for k in missing], *shares)
+
+
 def totals(frame: DataFrame) -> DataFrame:
     """Rows and delayed rows of the exploration frame (Delayed is boolean there)."""
     return frame.agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("Delayed")).alias("delayed"))

@@ -142,6 +142,44 @@ def rows_per_source_file(raw: DataFrame) -> DataFrame:
     )
 
 
+def late_arrivals_by_file(raw: DataFrame) -> DataFrame:
+    """Rows delivered in a file of a later month than their flight, per (file month, flight month).
+
+    Columns: file_year, file_month, flight_year, flight_month, months_late,
+    files, rows.  Tells how long a day must stay open before its counts are
+    final.  Rows are first counted per (file, year text, month text), a
+    partial aggregate on raw strings, and only those few groups are parsed;
+    lateness is decided inside the next aggregate so the optimizer cannot
+    push a parse back onto every row.  Rows with an unreadable flight year or
+    month are not counted (they are quarantined, not late).  Repeated copies
+    of a line count as rows, as they arrive.
+    """
+    def typed(name: str, c: str):
+        return parse_double(F.col(c)) if name in DOUBLE_COLUMNS else parse_int(F.col(c))
+
+    texts = raw.groupBy(
+        "source_file", F.col(RAW_NAME["Year"]).alias("year_text"), F.col(RAW_NAME["Month"]).alias("month_text"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    digits = F.regexp_extract("source_file", r"/([0-9]{6})", 1)
+    parsed = texts.select(
+        "source_file",
+        F.when(digits != "", F.substring(digits, 1, 4).cast("int")).alias("file_year"),
+        F.when(digits != "", F.substring(digits, 5, 2).cast("int")).alias("file_month"),
+        typed("Year", "year_text").alias("flight_year"), typed("Month", "month_text").alias("flight_month"), "n",
+    ).withColumn(
+        "months_late",
+        (F.col("file_year") * 12 + F.col("file_month")) - (F.col("flight_year") * 12 + F.col("flight_month")),
+    )
+    is_late = (F.col("months_late") > 0) & F.col("flight_month").between(1, 12)
+    keys = ["file_year", "file_month", "flight_year", "flight_month", "months_late"]
+    per_file = (
+        parsed.groupBy("source_file", *keys)
+        .agg(F.sum(F.when(is_late, F.col("n"))).alias("rows"))
+        .filter(F.col("rows").isNotNull())
+    )
+    return per_file.groupBy(*keys).agg(F.count(F.lit(1)).alias("files"), F.sum("rows").cast("bigint").alias("rows"))
+
+
 def unknown_codes_report(raw: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Carrier and airport codes of raw rows that match no lookup row, with counts.
 

@@ -113,6 +113,29 @@ FROM tagged GROUP BY source_file
 """)
 
 
+def late_arrivals_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that arrive in a later month's file, per (file month, flight month)."""
+    return quality.late_arrivals_by_file(tables(spark, tables_dir).all_departures())
+
+
+LATE_ARRIVALS_BY_FILE_SQL = with_features(f"""
+, per_file AS (
+  SELECT source_file,
+         TRY_CAST(substr(regexp_extract(source_file, '/([0-9]{{6}})', 1), 1, 4) AS INTEGER) AS file_year,
+         TRY_CAST(substr(regexp_extract(source_file, '/([0-9]{{6}})', 1), 5, 2) AS INTEGER) AS file_month,
+         {_parse_sql('Year')} AS flight_year, {_parse_sql('Month')} AS flight_month
+  FROM raw
+)
+SELECT file_year, file_month, flight_year, flight_month,
+       (file_year * 12 + file_month) - (flight_year * 12 + flight_month) AS months_late,
+       CAST(count(DISTINCT source_file) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS rows
+FROM per_file
+WHERE flight_year IS NOT NULL AND flight_month BETWEEN 1 AND 12
+  AND (file_year * 12 + file_month) - (flight_year * 12 + flight_month) > 0
+GROUP BY file_year, file_month, flight_year, flight_month
+""")
+
+
 def unknown_codes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carrier and airport codes of the raw rows that match no lookup row."""
     t = tables(spark, tables_dir)

@@ -218,3 +218,29 @@ SELECT Origin, Hour, CAST(count(*) AS BIGINT) AS flights, avg(TaxiOut) AS mean_t
 FROM features_lineage WHERE Origin IS NOT NULL AND Hour IS NOT NULL
 GROUP BY Origin, Hour HAVING count(*) > 10
 """)
+
+
+def delay_rate_by_carrier_and_hour(spark: SparkSession, tables_dir: str, min_rows: int = 10) -> DataFrame:
+    """Delay rate per (Carrier, Hour) with more than ``min_rows`` flights."""
+    return profiles.delay_rate_by_carrier_and_hour(features(spark, tables_dir), min_rows)
+
+
+DELAY_RATE_BY_CARRIER_AND_HOUR_SQL = with_features(f"""
+SELECT Carrier, Hour, {_RATE_SQL} FROM features WHERE Carrier IS NOT NULL AND Hour IS NOT NULL
+GROUP BY Carrier, Hour HAVING count(*) > 10
+""")
+
+
+def feature_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and month: feature rows and the share missing holiday distance, hour or distance."""
+    return profiles.feature_table_drift(features(spark, tables_dir))
+
+
+FEATURE_TABLE_DRIFT_SQL = with_features("""
+SELECT Year, Month, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE HDays IS NULL) AS BIGINT) AS no_hdays,
+       CAST(count(*) FILTER (WHERE Hour IS NULL) AS BIGINT) AS no_hour,
+       CAST(count(*) FILTER (WHERE Distance IS NULL) AS BIGINT) AS no_distance,
+       no_hdays / rows AS share_no_hdays, no_hour / rows AS share_no_hour, no_distance / rows AS share_no_distance
+FROM features GROUP BY Year, Month
+""")

@@ -12,6 +12,7 @@ CASES = [
     (qq.validate_and_quarantine, qq.VALIDATE_AND_QUARANTINE_SQL),
     (qq.distinct_raw_rows, qq.DISTINCT_RAW_ROWS_SQL),
     (qq.rows_per_source_file, qq.ROWS_PER_SOURCE_FILE_SQL),
+    (qq.late_arrivals_by_file, qq.LATE_ARRIVALS_BY_FILE_SQL),
     (qq.unknown_codes_report, qq.UNKNOWN_CODES_REPORT_SQL),
     (qq.cause_minutes_by_carrier, qq.CAUSE_MINUTES_BY_CARRIER_SQL),
     (qq.cancellation_rates, qq.CANCELLATION_RATES_SQL),

@@ -32,6 +32,8 @@ CASES = [
     (rq.route_delay_rates, rq.ROUTE_DELAY_RATES_SQL),
     (rq.hub_versus_rest, rq.HUB_VERSUS_REST_SQL),
     (rq.taxi_out_by_origin_hour, rq.TAXI_OUT_BY_ORIGIN_HOUR_SQL),
+    (rq.delay_rate_by_carrier_and_hour, rq.DELAY_RATE_BY_CARRIER_AND_HOUR_SQL),
+    (rq.feature_table_drift, rq.FEATURE_TABLE_DRIFT_SQL),
 ]
 
 
