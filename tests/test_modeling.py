@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from punctual.plans import modeling as mq
@@ -130,3 +131,54 @@ def test_rf50_not_worse_than_majority(spark, medium_dir):
     df = mq.rf50_predictions(spark, medium_dir)
     acc, rate = df.select(F.avg((F.col("prediction") == F.col("Delayed")).cast("double")), F.avg("Delayed")).first()
     assert acc >= max(rate, 1 - rate) - 0.01
+
+
+HOUR_RULE_SQL = f"""
+WITH f AS ({PREPARE_FEATURES_SQL}),
+rates AS (SELECT Hour, avg(Delayed) AS rate FROM f WHERE Year = 2015 GROUP BY Hour),
+overall AS (SELECT avg(Delayed) AS base FROM f WHERE Year = 2015),
+scored AS (
+  SELECT f.Delayed AS label,
+         CASE WHEN coalesce(r.rate >= (SELECT base FROM overall), false) THEN 1.0 ELSE 0.0 END AS prediction
+  FROM f LEFT JOIN rates r ON f.Hour IS NOT DISTINCT FROM r.Hour WHERE f.Year = 2016
+)
+SELECT l, p, (SELECT count(*) FROM scored WHERE label = l AND prediction = p)
+FROM (VALUES (0.0), (1.0)) a(l), (VALUES (0.0), (1.0)) b(p)
+"""
+
+
+def _hour_rule_scores(spark, folder):
+    """Test rows of the year split scored by a fixed rule: delayed when the hour's training rate is at least
+    the overall training rate."""
+    from punctual.plans.common import features
+    rows = features(spark, folder)
+    train = rows.filter(F.col("Year") == 2015)
+    everything = Window.partitionBy()
+    rates = train.groupBy("Hour").agg(F.count(F.lit(1)).alias("n"), F.sum("Delayed").alias("d")).select(
+        "Hour", (F.col("d") / F.col("n")).alias("rate"),
+        (F.sum("d").over(everything) / F.sum("n").over(everything)).alias("base"))
+    test = rows.filter(F.col("Year") == 2016)
+    scored = test.join(rates, test["Hour"].eqNullSafe(rates["Hour"]), "left")
+    above = F.coalesce(F.col("rate") >= F.col("base"), F.lit(False))
+    return scored.select("Delayed", F.when(above, 1.0).otherwise(0.0).alias("prediction"))
+
+
+def test_metrics_of_a_rule_predictor_match_sql_and_spark_evaluator(spark, medium_dir):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from punctual.ml.models import classification_report, confusion_matrix
+    scored = _hour_rule_scores(spark, medium_dir).cache()
+    cm = confusion_matrix(scored)
+    cells = {(r.label, r.prediction): r["rows"] for r in cm.collect()}
+    expected = {(l, p): n for l, p, n in duck(medium_dir).execute(HOUR_RULE_SQL).fetchall()}
+    assert cells == expected
+    assert cells[(1.0, 1.0)] > 0 and cells[(0.0, 0.0)] > 0
+    rep = {r.average: r for r in classification_report(cm).collect()}
+    evaluate = MulticlassClassificationEvaluator(labelCol="Delayed", predictionCol="prediction")
+    assert rep["micro"].accuracy == pytest.approx(evaluate.evaluate(scored, {evaluate.metricName: "accuracy"}))
+    for metric, field in (("precisionByLabel", "precision"), ("recallByLabel", "recall")):
+        value = evaluate.evaluate(scored, {evaluate.metricName: metric, evaluate.metricLabel: 1.0})
+        assert rep["binary"][field] == pytest.approx(value)
+    p, r = rep["binary"].precision, rep["binary"].recall
+    assert rep["binary"].f1 == pytest.approx(2 * p * r / (p + r))
+    scored.unpersist()
