@@ -23,14 +23,19 @@ def _col(c: Column | str) -> Column:
 
 
 def number_text(c: Column | str) -> Column:
-    """The trimmed numeric text of ``c``, or null when it spells no number."""
-    extracted = F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
-    return F.when(extracted != "", extracted)
+    """The text of ``c`` when it spells a plain number (white space around it
+    kept), else null.
+
+    A boolean match is about twice as cheap as extracting the number with a
+    capture group; the casts below trim the surrounding white space.
+    """
+    c = _col(c)
+    return F.when(c.rlike(NUMBER_PATTERN), c)
 
 
 def parse_double(c: Column | str) -> Column:
     """Text to double; null for null, blank or unreadable text."""
-    return number_text(c).cast("double")
+    return number_text(c).try_cast("double")
 
 
 def parse_int(c: Column | str) -> Column:
@@ -38,7 +43,7 @@ def parse_int(c: Column | str) -> Column:
 
     Numbers beyond the int range give null instead of an overflow error.
     """
-    return number_text(c).cast("double").try_cast("int")
+    return number_text(c).try_cast("double").try_cast("int")
 
 
 def is_present(c: Column | str) -> Column:

@@ -54,7 +54,7 @@ def quarantine_reasons(raw: DataFrame, start: dt.date = dt.date(2015, 1, 1),
     staged = raw.select("*", *helpers)
 
     def typed(name: str):
-        value = F.col(f"_t_{name}").cast("double")
+        value = F.col(f"_t_{name}").try_cast("double")
         return value if name in DOUBLE_COLUMNS else value.try_cast("int")
 
     bad_number = F.lit(False)

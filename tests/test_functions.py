@@ -21,7 +21,8 @@ RULE = re.compile(r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$", re.ASCII)
 # Made-up field texts covering clean, padded and unreadable numbers.
 ODD_TEXTS = ["5", "-3.00", " 14.00 ", "\t7\n", "+2", "5.", ".5", "-.5", "1e5", "NaN", "Infinity", "n/a", "NA", "",
              " ", "0x10", "1d", "--5", "5-", "1 2", "0005", "2400", "1.2.3", "+", "-", "99999999999", "-2147483649",
-             "3.999", "-3.999", None]
+             "3.999", "-3.999", "\x0b\x0c 12.5 \r\n\t", "7\n\n", "\n7", "+-1", "1..2", ".", "0.", "+.5", "00.50",
+             "1 .5", "\u0661\u0662", "\uff15", "e5", "1f", "0x1p3", None]
 
 
 def test_number_rule_matches_brute_force(spark):
