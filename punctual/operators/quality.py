@@ -65,6 +65,10 @@ def quarantine_reasons(raw: DataFrame, start: dt.date = dt.date(2015, 1, 1),
     hhmm = typed("CRSDepTime")
     bad_time = hhmm.isNotNull() & ~(hhmm.between(0, 2400) & (F.pmod(hhmm, F.lit(100.0)) < 60))
     cancelled = typed("Cancelled")
+    # In ascending text order, so the list needs no sort; an unmet rule
+    # leaves an empty marker that is removed, which keeps the expression
+    # inside whole-stage code generation (array_compact and array_sort with
+    # a comparator are lambda functions and are not compiled).
     tags = [
         F.when(F.coalesce(~cancelled.isin(0, 1), F.lit(True)), F.lit("bad_cancelled")),
         F.when(day.isNull(), F.lit("bad_date")),
@@ -73,7 +77,7 @@ def quarantine_reasons(raw: DataFrame, start: dt.date = dt.date(2015, 1, 1),
         F.when(typed("DepDelay").isNull(), F.lit("no_delay")),
         F.when(day.isNotNull() & ~day.between(F.lit(start), F.lit(end)), F.lit("outside_calendar")),
     ]
-    reasons = F.array_sort(F.array_compact(F.array(*tags)))
+    reasons = F.array_remove(F.array(*[t.otherwise(F.lit("")) for t in tags]), "")
     return staged.withColumn("reasons", reasons).drop(*[f"_t_{n}" for n in NUMERIC_COLUMNS])
 
 
