@@ -176,7 +176,7 @@ def rf_delay_classifier(spark: SparkSession, tables_dir: str, seed: int = models
                         feature_subset: str = "auto") -> DataFrame:
     """The predict job end to end on the stored feature table of ``tables_dir``."""
     stored_features(spark, tables_dir)
-    return predict_job(spark, feature_table_path(spark, tables_dir), leaky=True, seed=seed,
+    return predict_job(spark, feature_table_path(spark, tables_dir), leaky=True, seed=seed, show=False,
                        feature_subset=feature_subset)
 
 
