@@ -42,6 +42,12 @@ def delay_rate_by_hour(features: DataFrame, origin: str | None = None) -> DataFr
     return rate_by(rows, ["Hour"])
 
 
+def delay_rate_by_weekday(features: DataFrame, origin: str | None = None) -> DataFrame:
+    """Rates per day of week (1 = Monday ... 7 = Sunday, as delivered)."""
+    rows = filter_origin(features, origin).filter(F.col("Dow").isNotNull())
+    return rate_by(rows, ["Dow"])
+
+
 def delay_rate_by_holiday_distance(features: DataFrame, origin: str | None = None) -> DataFrame:
     """Rates per holiday distance; rows without one form the group HDays = null."""
     return rate_by(filter_origin(features, origin), ["HDays"])

@@ -37,6 +37,16 @@ SELECT Hour, {_RATE_SQL} FROM features WHERE Hour IS NOT NULL GROUP BY Hour
 """)
 
 
+def delay_rate_by_weekday(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
+    """Share of delayed departures per day of week."""
+    return profiles.delay_rate_by_weekday(features(spark, tables_dir), origin)
+
+
+DELAY_RATE_BY_WEEKDAY_SQL = with_features(f"""
+SELECT Dow, {_RATE_SQL} FROM features WHERE Dow IS NOT NULL GROUP BY Dow
+""")
+
+
 def delay_rate_by_holiday_distance(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
     """Share of delayed departures per number of days to the nearest holiday."""
     return profiles.delay_rate_by_holiday_distance(features(spark, tables_dir), origin)

@@ -33,6 +33,7 @@ CASES = [
     (rq.hub_versus_rest, rq.HUB_VERSUS_REST_SQL),
     (rq.taxi_out_by_origin_hour, rq.TAXI_OUT_BY_ORIGIN_HOUR_SQL),
     (rq.delay_rate_by_carrier_and_hour, rq.DELAY_RATE_BY_CARRIER_AND_HOUR_SQL),
+    (rq.delay_rate_by_weekday, rq.DELAY_RATE_BY_WEEKDAY_SQL),
     (rq.feature_table_drift, rq.FEATURE_TABLE_DRIFT_SQL),
 ]
 
