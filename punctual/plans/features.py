@@ -15,12 +15,28 @@ from punctual.operators import profiles
 from punctual.plans.common import calendar, features, tables
 from punctual.plans.sql_text import FEATURE_CTES_SQL, TYPED_SELECT_SQL, with_features
 from punctual.schema import RAW_SOURCE_COLUMNS, TYPED_COLUMNS
+from punctual.sources import feature_store as store
 from punctual.sources import raw as sources
 
 
-def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned, labelled feature table of both years."""
-    return features(spark, tables_dir)
+def prepare_features(spark: SparkSession, tables_dir: str, out_path: str | None = None,
+                     report: bool = True) -> DataFrame:
+    """The cleaned, labelled feature table of both years, as written by the preprocess job.
+
+    Writes the feature rows as Parquet partitioned by Year, replacing any
+    earlier table at ``out_path`` (by default a folder for ``tables_dir``
+    under the session's shared storage root), prints how many kept rows have
+    no calendar day, and returns the stored table.  The report is one small
+    aggregate over the written table, so the raw tables are scanned once.
+    """
+    path = out_path or store.table_path(spark, "prepared", tables_dir)
+    store.write_feature_table(features(spark, tables_dir), path)
+    table = store.read_feature_table(spark, path)
+    if report:
+        counts = prep.rows_without_calendar_day(table).first()
+        print(f"feature table {path}: {counts.kept_rows} kept rows, "
+              f"{counts.rows_without_calendar_day} without a calendar day")
+    return table
 
 
 PREPARE_FEATURES_SQL = with_features("SELECT * FROM features")

@@ -55,3 +55,19 @@ def test_preprocess_job_reports_rows_without_calendar_day(spark, small_dir):
     con = duck(small_dir)
     expected = con.execute(f"SELECT count(*), count(*) FILTER (WHERE HDays IS NULL) FROM ({PREPARE_FEATURES_SQL})").fetchone()
     assert (report.kept_rows, report.rows_without_calendar_day) == expected
+
+
+def test_prepare_features_writes_and_replaces_the_table(spark, small_dir, capsys):
+    import os
+    import tempfile
+
+    from punctual.plans.features import prepare_features
+    path = os.path.join(tempfile.mkdtemp(prefix="punctual-prepared-"), "features")
+    expected = duck(small_dir).execute(
+        f"SELECT count(*), count(*) FILTER (WHERE HDays IS NULL) FROM ({PREPARE_FEATURES_SQL})").fetchone()
+    for _ in range(2):
+        table = prepare_features(spark, small_dir, out_path=path)
+        assert table.count() == expected[0]
+    assert f"{expected[0]} kept rows, {expected[1]} without a calendar day" in capsys.readouterr().out
+    assert sorted(d for d in os.listdir(path) if d.startswith("Year="))
+    assert spark.read.parquet(path).count() == expected[0]
