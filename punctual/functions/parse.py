@@ -64,11 +64,14 @@ def delayed_flag(delay: Column | str, threshold: float = DELAY_THRESHOLD_MINUTES
 def flight_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """The date (year, month, day) when the three parts form a real date, else null.
 
-    The year is a whole number; month and day may be whole-valued doubles.
-    A fractional part, an out-of-range part or a day past the end of its
-    month (Feb 29 of a common year, April 31) gives null, and nothing
-    raises under ANSI mode.  Each part is referenced once, so the expression
-    stays cheap even when the optimizer inlines the parts' own expressions.
+    The year is a whole number from 1 to 9999; month and day may be
+    whole-valued doubles.  A fractional part, an out-of-range part or a day
+    past the end of its month (Feb 29 of a common year, April 31) gives null,
+    and nothing raises under ANSI mode: each date is only built once its
+    parts are known to be valid, the month's length taken from its first day.
     """
-    text = F.format_string("%04d-%s-%s", _col(year), _col(month).cast("double"), _col(day).cast("double"))
-    return F.try_to_date(text, "yyyy-M.0-d.0")
+    y, m, d = _col(year), _col(month).cast("double"), _col(day).cast("double")
+    month_ok = y.between(1, 9999) & (m == F.floor(m)) & m.between(1, 12) & (d == F.floor(d)) & (d >= 1)
+    month_int = m.cast("int")
+    month_length = F.dayofmonth(F.last_day(F.make_date(y, month_int, F.lit(1))))
+    return F.when(month_ok, F.when(d <= month_length, F.make_date(y, month_int, d.cast("int"))))

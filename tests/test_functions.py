@@ -103,3 +103,23 @@ def test_csv_delivery_reads_like_parquet(spark, small_dir):
     a = sorted(map(tuple, parsed_departures(one_file).select(key).collect()), key=str)
     b = sorted(map(tuple, parsed_departures(back).select(key).collect()), key=str)
     assert a == b
+
+
+def test_flight_date_matches_python_dates(spark):
+    years = [None, -1, 0, 1, 1999, 2015, 2016, 9999, 10000]
+    months = [None, -1.0, 0.0, 1.0, 1.5, 2.0, 4.0, 12.0, 13.0]
+    days = [None, 0.0, 1.0, 1.5, 28.0, 29.0, 30.0, 31.0, 32.0]
+    rows = [(y, m, d) for y in years for m in months for d in days]
+    df = spark.createDataFrame(rows, "y int, m double, d double")
+    got = {(r.y, r.m, r.d): r.f for r in df.select("y", "m", "d", flight_date("y", "m", "d").alias("f")).collect()}
+
+    def expected(y, m, d):
+        if None in (y, m, d) or m != int(m) or d != int(d):
+            return None
+        try:
+            return dt.date(y, int(m), int(d))
+        except ValueError:
+            return None
+
+    for y, m, d in rows:
+        assert got[(y, m, d)] == expected(y, m, d), (y, m, d)
