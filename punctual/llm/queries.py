@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm import exact_duplicates, mixing, packing, secrets, token_counts, token_store
+from punctual.llm import exact_duplicates, mixing, near_duplicates, packing, secrets, token_counts, token_store
 from punctual.llm.shared import documents
 from punctual.sources.feature_store import storage_root
 
@@ -41,6 +41,12 @@ def mix_to_target_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of near-duplicate documents, and which document of each is kept."""
+    return near_duplicates.near_duplicates(documents(spark, tables_dir)).select(
+        "doc_id", "n_shingles", "component_id", "kept")
+
+
 def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal text, and which of each group stays."""
     return exact_duplicates.exact_duplicates(documents(spark, tables_dir)).drop("text_hash")
