@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm import exact_duplicates, mixing, near_duplicates, packing, secrets, token_counts, token_store
+from punctual.llm import exact_duplicates, html_text, language_id, mixing, near_duplicates, packing, secrets, token_counts, token_store, vector_search
+from punctual.llm.labelled_pages import labelled_pages
 from punctual.llm.shared import documents
 from punctual.sources.feature_store import storage_root
 
@@ -35,12 +36,25 @@ def find_leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size(F.filter("spans", lambda s: s["owners"] > 2)).cast("long").alias("n_widely_copied"))
 
 
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    field = html_text.fit_field(labelled_pages())
+    return html_text.extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"), field).select(
+        "page_id", "url", "text", "n_chars")
+
+
 def mix_to_target_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix weighted by source takes from each document."""
     return mixing.mix_sources(documents(spark, tables_dir)).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return vector_search.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"), k=20, factor=1.3)
+
+
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of near-duplicate documents, and which document of each is kept."""
     return near_duplicates.near_duplicates(documents(spark, tables_dir)).select(
@@ -60,6 +74,12 @@ def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document by its text, declared language and source, and whether it is accepted."""
+    found = language_id.identify_languages(documents(spark, tables_dir))
+    return found.select("doc_id", F.col("lang").alias("declared"), "source", "language", "probability", "accepted")
+
+
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packing.pack_documents(documents(spark, tables_dir), tokenizer("word_bpe_49k.json")).drop("ids")

@@ -38,21 +38,23 @@ def text_hash(text: str = "text") -> Column:
     return F.xxhash64(text).alias("text_hash")
 
 
-def marked_rows(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``found`` marks as kept, with their own columns.
+def taken_rows(docs: DataFrame, found: DataFrame, copies: str | Column) -> DataFrame:
+    """``docs`` with each row as many times as ``found`` says, with its own columns.
 
-    ``found`` has one row (doc_id, text_hash, kept) for each of ``docs``.  Of
-    rows alike in id and text it may keep only some; those are then told apart
-    no further, and one of them stays.
+    ``found`` has one row for each of ``docs``, with doc_id, text_hash and a
+    number of ``copies`` (true counts as one).  Rows alike in id and text are
+    interchangeable: one of them is taken as often as all of them should be.
     """
-    cut = (found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-           .agg(F.count_if("kept").alias("_stay"), F.count("*").alias("_all")).filter("_stay < _all"))
+    number = (F.col(copies) if isinstance(copies, str) else copies).cast("int")
+    changed = (found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+               .agg(F.sum(number).alias("_copies"), F.count("*").alias("_rows")).filter("_copies <> _rows"))
     hashed = docs.withColumn("_text", text_hash())
-    joined = hashed.join(cut, hashed["doc_id"].eqNullSafe(cut["_id"]) & (hashed["_text"] == cut["_hash"]), "left")
-    rows = joined.filter("_stay IS NULL")
-    if not cut.filter("_stay > 0").isEmpty():
-        rows = rows.unionByName(joined.filter("_stay > 0").dropDuplicates(["_id", "_hash"]))
-    return rows.select(*(docs[c] for c in docs.columns))
+    joined = hashed.join(changed, hashed["doc_id"].eqNullSafe(changed["_id"]) & (hashed["_text"] == changed["_hash"]), "left")
+    rows = joined.filter("_rows IS NULL OR _rows = 1")
+    if not changed.filter("_rows > 1 AND _copies > 0").isEmpty():
+        rows = rows.unionByName(joined.filter("_rows > 1").dropDuplicates(["_id", "_hash"]))
+    times = F.array_repeat(F.lit(True), F.coalesce("_copies", F.lit(1)).cast("int"))
+    return rows.withColumn("_copy", F.explode(times)).select(*docs.columns)
 
 
 def near_key_filter(rows: DataFrame, keys: DataFrame, column: str, bits: int = 18) -> DataFrame:
