@@ -28,6 +28,9 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body button caption c
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN = "script|style|title|template|noscript|svg|math|iframe|object|canvas|audio|video"
 
+# Tags that say what they hold.
+_MEANINGFUL = frozenset("article aside footer form header main nav".split())
+
 # Tags that a new one of the same kind ends, with the tags within which it does so.
 _ENDED_BY = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)), "tr": ("tr", ("table",)),
              "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table")), "option": ("option", ("select",))}
@@ -108,7 +111,10 @@ def leaf_blocks(page: str) -> list[Block]:
 def _path_features(path: tuple[str, ...]) -> tuple[str, ...]:
     elements = [e.split(" ") for e in path]
     inner = next((e[0] for e in reversed(elements) if e[0] in BLOCK_TAGS), "")
-    return (f"tag={inner}", *sorted({f"in={e[0]}" for e in elements} | {f"name={w}" for e in elements for w in e[1:]}))
+    # What the closest element with a name or a meaning of its own is counts most: an aside in an article is none of it.
+    closest = next((e for e in reversed(elements) if len(e) > 1 or e[0] in _MEANINGFUL), ["none"])
+    around = {f"in={e[0]}" for e in elements} | {f"name={w}" for e in elements for w in e[1:]}
+    return (f"tag={inner}", *(f"closest={w}" for w in (closest[1:] or closest)), *sorted(around))
 
 
 def _text_features(block: Block) -> tuple[str, ...]:

@@ -69,20 +69,20 @@ class _Writer:
 
     def article_part(self) -> str:
         kind = self.random.random()
-        if kind < 0.62:
-            inner = self.own(self.sentences(1, 9) if kind < 0.5 else self.words(1, 9))
+        if kind < 0.58:
+            inner = self.own(self.sentences(1, 9) if kind < 0.47 else self.words(1, 9))
             return self.random.choice(["<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<p><b>{}<br>", "<div>{}</div>", "<p>{}"]).format(inner)
-        if kind < 0.72:
+        if kind < 0.67:
             return f"<h2>{self.own(self.words(1, 9))}</h2>"
-        if kind < 0.80:
+        if kind < 0.74:
             return "<ul>" + "".join(f"<li>{self.own(self.words(2, 15))}</li>" for _ in range(self.random.randint(2, 5))) + "</ul>"
-        if kind < 0.85:
+        if kind < 0.79:
             return f"<blockquote>{self.own(self.sentences(1, 3))}</blockquote>"
-        if kind < 0.88:
+        if kind < 0.82:
             return f"<pre>{self.own(self.words(3, 12))}</pre>"
-        if kind < 0.91:
+        if kind < 0.85:
             return f"<figure><img src=x><figcaption>{self.own(self.words(3, 12))}</figcaption></figure>"
-        if kind < 0.94:
+        if kind < 0.88:
             return "<table><tr>" + "".join(f"<td>{self.own(self.words(1, 4))}</td>" for _ in range(4)) + "</tr></table>"
         return self.surrounding()
 

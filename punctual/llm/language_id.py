@@ -150,24 +150,26 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
     too; repeated rows are judged each, and no documents give no rows.
     """
     model = fit_text_model(docs, text, declared, per_language, languages)
-    judged = docs.withColumns({"_likelihoods": text_evidence(model, text), "_host": host_of(address)})
-    facts = stored(judged.select(F.col("_host").alias("host"), suffix_of("_host").alias("suffix"),
-                                 F.col("_likelihoods").alias("likelihoods")), "language-evidence")
-    priors = stored(host_priors(facts, languages).withColumnRenamed("host", "_host"), "host-priors")
-
-    said = F.lower(F.substring(F.coalesce(F.col(declared).cast("string"), F.lit("")), 1, 2))
-    by_suffix = F.create_map(*(F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair))[suffix_of("_host")]
+    # The document travels as one value, so that its columns may have any name.
+    judged = docs.select(F.struct(*docs.columns).alias("document"), text_evidence(model, text).alias("likelihoods"),
+                         host_of(address).alias("host"))
+    facts = stored(judged.select("host", suffix_of("host").alias("suffix"), "likelihoods"), "language-evidence")
+    priors = stored(host_priors(facts, languages), "host-priors")
+
+    said = F.lower(F.substring(F.col("document")[declared].cast("string"), 1, 2))
+    by_suffix = F.create_map(*(F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair))[suffix_of("host")]
     agree, differ = math.log(trust), math.log((1 - trust) / (len(languages) - 1))
 
     def speaks(heard: Column, language: str) -> Column:
-        return F.when(~heard.isin(*languages) | heard.isNull(), 0.0).when(heard == language, agree).otherwise(differ)
+        return F.when(heard == language, agree).when(heard.isin(*languages), differ).otherwise(0.0)
 
-    logs = F.array(*(F.element_at("_likelihoods", i + 1) + F.log(F.element_at("prior", i + 1)) + speaks(said, k) + speaks(by_suffix, k)
+    logs = F.array(*(F.element_at("likelihoods", i + 1) + F.log(F.element_at("prior", i + 1)) + speaks(said, k) + speaks(by_suffix, k)
                      for i, k in enumerate(languages)))
-    odds = F.transform("_logs", lambda x: F.exp(x - F.array_max("_logs")))
-    probability = 1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)
-    best = F.element_at(F.array(*map(F.lit, languages)), F.array_position("_logs", F.array_max("_logs")).cast("int"))
-    accepted = F.coalesce(F.col(text).cast("string").rlike(r"\p{L}"), F.lit(False)) & (F.col("probability") >= least)
-    return (judged.join(priors, "_host", "left").withColumn("_logs", logs).withColumn("probability", probability)
-            .withColumn("accepted", accepted).withColumn("language", F.when(F.col("accepted"), best))
-            .drop("_likelihoods", "_host", "prior", "_logs"))
+    odds = F.transform("logs", lambda x: F.exp(x - F.array_max("logs")))
+    best = F.element_at(F.array(*map(F.lit, languages)), F.array_position("logs", F.array_max("logs")).cast("int"))
+    has_letters = F.coalesce(F.col("document")[text].cast("string").rlike(r"\p{L}"), F.lit(False))
+    fused = (judged.join(priors, "host", "left").withColumn("logs", logs)
+             .withColumn("probability", 1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
+             .withColumn("accepted", has_letters & (F.col("probability") >= least)))
+    own = [F.col("document")[c].alias(c) for c in docs.columns if c not in ("language", "probability", "accepted")]
+    return fused.select(*own, F.when(F.col("accepted"), best).alias("language"), "probability", "accepted")

@@ -48,13 +48,14 @@ def taken_rows(docs: DataFrame, found: DataFrame, copies: str | Column) -> DataF
     number = (F.col(copies) if isinstance(copies, str) else copies).cast("int")
     changed = (found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
                .agg(F.sum(number).alias("_copies"), F.count("*").alias("_rows")).filter("_copies <> _rows"))
-    hashed = docs.withColumn("_text", text_hash())
-    joined = hashed.join(changed, hashed["doc_id"].eqNullSafe(changed["_id"]) & (hashed["_text"] == changed["_hash"]), "left")
+    # The document travels as one value, so that its columns may have any name.
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", text_hash())
+    joined = whole.join(changed, whole["doc_id"].eqNullSafe(changed["_id"]) & (whole["text_hash"] == changed["_hash"]), "left")
     rows = joined.filter("_rows IS NULL OR _rows = 1")
     if not changed.filter("_rows > 1 AND _copies > 0").isEmpty():
         rows = rows.unionByName(joined.filter("_rows > 1").dropDuplicates(["_id", "_hash"]))
     times = F.array_repeat(F.lit(True), F.coalesce("_copies", F.lit(1)).cast("int"))
-    return rows.withColumn("_copy", F.explode(times)).select(*docs.columns)
+    return rows.select("document", F.explode(times)).select("document.*")
 
 
 def near_key_filter(rows: DataFrame, keys: DataFrame, column: str, bits: int = 18) -> DataFrame:

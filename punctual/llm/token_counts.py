@@ -82,10 +82,8 @@ class PrefixCounter(dict):
             self.states[prefix] = state
         return state
 
-    def _tokens(self, part: str) -> int:
-        """Tokens of one stretch within which the tokenizer may merge; a long one keeps only its own states."""
-        if len(part) <= KEPT_LENGTH:
-            return self._state(part)[0]
+    def _counts(self, part: str) -> list[int]:
+        """Tokens of each prefix of a stretch within which the tokenizer may merge, from the empty one on."""
         states = [(0, "")]
         for end in range(1, len(part) + 1):
             for start in range(max(0, end - self.longest), end):
@@ -93,7 +91,10 @@ class PrefixCounter(dict):
                 if token in self.vocabulary and (not start or self._can_follow((states[start][1], token))):
                     states.append((states[start][0] + 1, token))
                     break
-        return states[-1][0]
+        return [count for count, _ in states]
+
+    def _tokens(self, part: str) -> int:
+        return self._state(part)[0] if len(part) <= KEPT_LENGTH else self._counts(part)[-1]
 
     def __missing__(self, word: str) -> int:
         if _WORD.fullmatch(word):
@@ -123,11 +124,26 @@ class PrefixCounter(dict):
         length = 0
         for word in self.words(text):
             if self[word] > budget:
-                return length + max(n for n in range(len(word)) if not n or self[word[:n]] <= budget)
+                return length + self._fitting_in(word, budget)
             budget -= self[word]
             length += len(word)
         return length
 
+    def _fitting_in(self, word: str, budget: int) -> int:
+        start = len(word) - 1
+        if len(word) > KEPT_LENGTH:
+            # The whole word's parts tell where to look; a cut can move their bounds by a contraction at most.
+            done, at = 0, 0
+            for part, (_, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(word):
+                counts = self._counts(part)
+                if done + counts[-1] > budget:
+                    bytes_in = max(i for i, count in enumerate(counts) if done + count <= budget)
+                    at += len(word[at:end].encode()[:bytes_in].decode(errors="ignore"))
+                    break
+                done, at = done + counts[-1], end
+            start = min(start, at + 4)
+        return next(n for n in range(start, -1, -1) if not n or self[word[:n]] <= budget)
+
 
 @functools.lru_cache(maxsize=2)
 def counter(spec: str) -> PrefixCounter:
