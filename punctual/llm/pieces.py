@@ -14,8 +14,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 
-# Pieces of a long text looked at together, and distinct pieces at which the cache starts anew.
-PIECES_AT_ONCE, KEPT_PIECES = 200_000, 900_000
+# Pieces of a long text looked at together, and distinct pieces in a generation of the cache.
+PIECES_AT_ONCE, KEPT_PIECES = 200_000, 220_000
 
 # A word of Latin letters and the run of ASCII marks after it: the tokenizer splits
 # between them, and lower-casing is all its normalisation does to such a word.
@@ -46,17 +46,26 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class PieceEncoder(dict):
-    """Little-endian unsigned 32-bit ids by piece (both bytes), encoded when first asked for."""
+    """Little-endian unsigned 32-bit ids by piece (both bytes), encoded when first asked for.
+
+    A full cache becomes the older generation, from which pieces come back
+    when asked for again; those that are not are dropped with it.
+    """
 
     def __init__(self, spec: str):
         super().__init__()
         self.tokenizer = library_tokenizer(spec)
         self.as_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.alphabet, self.marks = byte_alphabet(), {"": b""}
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, piece: bytes) -> bytes:
         if len(self) >= KEPT_PIECES:
+            self.older = dict(self)
             self.clear()
+        if (known := self.older.get(piece)) is not None:
+            self[piece] = known
+            return known
         text = piece.decode("utf-8", "replace")
         if found := _WORD.fullmatch(text):
             word, marks = found.groups()
