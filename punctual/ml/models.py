@@ -21,12 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.operators.encode import one_hot_stages, with_string_levels
-from punctual.operators.split import split_70_30
+from punctual.operators.split import class_weights, split_70_30
 from punctual.schema import CATEGORICAL_COLUMNS, EXPLORATION_FEATURES, NUMERIC_FEATURE_COLUMNS
 
 DEFAULT_SEED = 42
 
 
+def steady(rows: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
+    """The rows dealt and sorted by their values, so a seeded fit does not depend on how they were laid out."""
+    partitions = max(1, -(-rows.count() // rows_per_partition))
+    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
 def probability_of_delay(col: str = "probability") -> F.Column:
     """Probability of class 1 from an ML probability vector."""
     return vector_to_array(col)[1]
@@ -58,7 +64,7 @@ def encoded_forest(features_with_lineage: DataFrame, leaky: bool = True, num_tre
     numeric = list(NUMERIC_FEATURE_COLUMNS) if leaky else [c for c in NUMERIC_FEATURE_COLUMNS if c != "Delay"]
     rows = features_with_lineage.filter(F.col("Distance").isNotNull() & F.col("HDays").isNotNull())
     split = with_string_levels(split_70_30(rows, seed))
-    train = split.filter(F.col("side") == "train").cache()
+    train = steady(split.filter(F.col("side") == "train").select(*CATEGORICAL_COLUMNS, *numeric, "Delayed")).cache()
     test = split.filter(F.col("side") == "test")
     forest = RandomForestClassifier(labelCol="Delayed", featuresCol="features", numTrees=num_trees,
                                     maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=seed,
@@ -133,17 +139,17 @@ def balanced_logistic_regression(features: DataFrame, train_year: int = 2015, te
     """Logistic regression with an L2 penalty and balanced class weights, on unscaled features.
 
     The penalty ``0.5 * |w|^2 / C`` on a weighted sum of losses corresponds to
-    Spark's ``regParam = 1 / (C * sum of weights)`` with a pure L2 penalty;
-    with balanced weights the sum of weights equals the training rows.  The
-    class weights are two numbers, applied as a column expression.
+    Spark's ``regParam = 1 / (C * sum of weights)`` with a pure L2 penalty.
+    The weights are those of all rows of the training year, complete or not:
+    two numbers, applied as a column expression.
     """
+    weights = {r["Delayed"]: r["weight"] for r in class_weights(features, train_year).collect()}
     train, test = _year_split_rows(features, train_year, test_year)
     train = train.cache()
-    counts = {r["Delayed"]: r["n"] for r in train.groupBy("Delayed").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n, k = sum(counts.values()), len(counts)
     weight = F.lit(1.0)
-    for label, n_c in counts.items():
-        weight = F.when(F.col("Delayed") == label, F.lit(n / (k * n_c))).otherwise(weight)
+    for label, value in weights.items():
+        weight = F.when(F.col("Delayed") == label, F.lit(value)).otherwise(weight)
+    n = train.agg(F.sum(weight)).first()[0]
     cached, train = train, train.withColumn("w", weight)
     lr = LogisticRegression(featuresCol="features", labelCol="Delayed", weightCol="w",
                             regParam=1.0 / (inverse_regularisation * n), elasticNetParam=0.0,
@@ -157,7 +163,9 @@ def numeric_forest(features: DataFrame, train_year: int = 2015, test_year: int =
                    max_depth: int = 10, seed: int = DEFAULT_SEED) -> YearSplitRun:
     """Year-split random forest on the six numeric features."""
     train, test = _year_split_rows(features, train_year, test_year)
-    train = train.cache()
+    train = train.drop("features")
+    assembler = VectorAssembler(inputCols=EXPLORATION_FEATURES, outputCol="features")
+    train = assembler.transform(steady(train)).cache()
     forest = RandomForestClassifier(featuresCol="features", labelCol="Delayed", numTrees=num_trees,
                                     maxDepth=max_depth, seed=seed)
     model = forest.fit(train)

@@ -1,8 +1,7 @@
-"""Approximate aggregates for scale: quantiles, distinct counts, sampling, heavy hitters.
+"""Aggregates for scale: approximate quantiles and distinct counts, sampled rates, busiest routes.
 
-All of them are mergeable per-partition summaries (quantile sketches,
-HyperLogLog++, Misra-Gries counters), so a hot key never concentrates raw
-rows in one task: each task reduces its rows to a bounded summary first.
+All of them merge summaries of each partition (quantile sketches,
+HyperLogLog++, counts), so a hot key never concentrates raw rows in one task.
 """
 
 from __future__ import annotations
@@ -35,48 +34,18 @@ def approx_distinct_aircraft(raw: DataFrame, relative_error: float = 0.02) -> Da
         F.count(F.lit(1)).alias("flights"), F.approx_count_distinct("tail", relative_error).alias("aircraft"))
 
 
-def sampled_delay_rate(features: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Delay rate per carrier estimated from a seeded Bernoulli sample of the rows."""
-    sample = features.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sampled_delay_rate(sample: DataFrame) -> DataFrame:
+    """Delay rate per carrier over a sample of the feature rows."""
     return (sample.filter(F.col("Carrier").isNotNull()).groupBy("Carrier")
             .agg(F.count(F.lit(1)).alias("sampled"), F.avg("Delayed").alias("rate")))
 
 
-def _misra_gries(keys: list[str], counters: int):
-    """Per-partition Misra-Gries summary over batches of rows (pandas inside the task).
+def busiest_routes(features: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` busiest (Origin, Dest) routes with their flights, ties by code.
 
-    Batch counts are merged into at most ``counters`` counters by subtracting
-    the (counters + 1)-th largest count, which under-counts any key by at
-    most rows / (counters + 1) of that partition.
+    Each task counts its own routes before they are shuffled, so one pass
+    gives exact counts for no more than a sketch would cost.
     """
-    def summarise(batches):
-        summary = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf.groupby(keys, dropna=True).size()
-            summary = counts if summary is None else summary.add(counts, fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if summary is not None and len(summary):
-            out = summary.rename("flights").reset_index()
-            out.columns = keys + ["flights"]
-            out["flights"] = out["flights"].astype("int64")
-            yield out
-    return summarise
-
-
-def approx_top_routes(features: DataFrame, k: int = 20, counters: int = 4_000) -> DataFrame:
-    """The ``k`` busiest (Origin, Dest) routes with under-estimated counts, in one pass.
-
-    Every task keeps a bounded Misra-Gries summary of its rows; summaries are
-    merged by adding counts per route (a small shuffle of at most
-    ``counters`` rows per task) and the top k are taken.  Each estimate is
-    below the exact count by at most N / (counters + 1).
-    """
-    keys = ["Origin", "Dest"]
-    rows = features.select(*keys).filter(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
-    summaries = rows.mapInPandas(_misra_gries(keys, counters), "Origin string, Dest string, flights long")
-    merged = summaries.groupBy(*keys).agg(F.sum("flights").alias("flights"))
-    return merged.orderBy(F.desc("flights"), *keys).limit(k)
+    rows = features.filter(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+    counts = rows.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("flights"))
+    return counts.orderBy(F.desc("flights"), "Origin", "Dest").limit(k)

@@ -3,8 +3,8 @@
 The calendar is a small dimension table (one row per day of the holiday
 years, so at most 366 rows per year) built from the holiday list with native
 array functions and no shuffle.  Feature rows pick up their holiday distance
-through a broadcast equi-join on the three date parts, so the large table is
-never shuffled for it.
+through an equi-join on the three date parts, which the planner broadcasts as
+long as the calendar is small.
 """
 
 from __future__ import annotations
@@ -28,10 +28,6 @@ HOLIDAYS = [
     dt.date(2016, 11, 24), dt.date(2016, 12, 25),
 ]
 
-# Broadcasting the calendar is safe because its size is bounded by the span of
-# holiday years; a longer span is refused rather than broadcast.
-MAX_CALENDAR_YEARS = 200
-
 
 def holidays_frame(spark: SparkSession, holidays: list[dt.date] = HOLIDAYS) -> DataFrame:
     """Holidays as a table (holiday_year int, holiday date)."""
@@ -55,33 +51,26 @@ def holiday_calendar(
         raise ValueError("holiday list is empty")
     first_year = min(h.year for h in holidays)
     last_year = max(h.year for h in holidays)
-    if last_year - first_year + 1 > MAX_CALENDAR_YEARS:
-        raise ValueError("holiday span too long for a broadcast calendar")
-    holiday_array = F.array(*[F.lit(h) for h in sorted(holidays)])
+    every = F.array(*[F.lit(h) for h in sorted(holidays)])
+    own = every if cross_year else F.filter(every, lambda h: F.year(h) == F.col("cal_year"))
+    # Each year picks its holidays once; its days then only look at those.
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("cal_year")).withColumn("holidays", own)
+    days = years.select("cal_year", "holidays", F.explode(F.sequence(
+        F.make_date("cal_year", F.lit(1), F.lit(1)), F.make_date("cal_year", F.lit(12), F.lit(31)))).alias("cal_date"))
     day = F.col("cal_date")
-    candidates = holiday_array if cross_year else F.filter(holiday_array, lambda h: F.year(h) == F.year(day))
-    distance = F.array_min(F.transform(candidates, lambda h: F.abs(F.datediff(h, day))))
-    return (
-        spark.range(1)
-        .select(F.explode(F.sequence(F.lit(dt.date(first_year, 1, 1)), F.lit(dt.date(last_year, 12, 31)))).alias("cal_date"))
-        .select(
-            "cal_date",
-            F.year(day).alias("cal_year"),
-            F.month(day).cast("double").alias("cal_month"),
-            F.dayofmonth(day).cast("double").alias("cal_day"),
-            distance.cast("double").alias("hdays"),
-        )
-    )
+    distance = F.array_min(F.transform("holidays", lambda h: F.abs(F.datediff(h, day))))
+    return days.select("cal_date", "cal_year", F.month(day).cast("double").alias("cal_month"),
+                       F.dayofmonth(day).cast("double").alias("cal_day"), distance.cast("double").alias("hdays"))
 
 
 def attach_hdays(df: DataFrame, calendar: DataFrame, year: str = "Year", month: str = "Month",
                  day: str = "Day", out: str = "HDays") -> DataFrame:
     """Add the holiday distance of each row's (year, month, day).
 
-    A broadcast left join on the three parts: rows whose parts are null, form
+    A left join on the three parts: rows whose parts are null, form
     no real date or fall outside the calendar get null and nothing fails.
     """
-    cal = F.broadcast(calendar.select("cal_year", "cal_month", "cal_day", F.col("hdays").alias(out)))
+    cal = calendar.select("cal_year", "cal_month", "cal_day", F.col("hdays").alias(out))
     cond = (
         (F.col(year) == cal["cal_year"])
         & (F.col(month) == cal["cal_month"])

@@ -2,9 +2,8 @@
 
 Lookups are small dimension tables.  Each is first reduced, on its own
 rows, to at most one answer per key (and, for carriers, per validity
-segment), so the join with departures is a size-checked broadcast join in
-which every departure matches at most one lookup row: no shuffle of the
-departures and no per-row deduplication afterwards.
+segment), so every departure matches at most one lookup row and nothing is
+deduplicated afterwards.  The planner broadcasts lookups of this size.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.functions import flight_date
-from punctual.operators.joins import checked_broadcast
 
 
 def carrier_segments(carriers: DataFrame) -> DataFrame:
@@ -45,10 +43,10 @@ def carrier_segments(carriers: DataFrame) -> DataFrame:
 def carrier_resolution(features: DataFrame, carriers: DataFrame) -> DataFrame:
     """Each feature row with the airline that held its (normalised) carrier code on the flight date."""
     rows = features.select(
-        "Year", "Month", "Day", "Carrier", F.upper(F.trim("Carrier")).alias("code"), "Delayed",
+        "Year", "Month", "Day", "Carrier", F.upper(F.regexp_replace("Carrier", r"^\s+|\s+$", "")).alias("code"), "Delayed",
         flight_date("Year", "Month", "Day").alias("_date"),
     )
-    seg = checked_broadcast(carrier_segments(carriers).withColumnRenamed("code", "s_code"))
+    seg = carrier_segments(carriers).withColumnRenamed("code", "s_code")
     cond = (
         (rows["code"] == seg["s_code"]) & (rows["_date"] >= seg["seg_start"])
         & (seg["seg_end"].isNull() | (rows["_date"] < seg["seg_end"]))
@@ -66,7 +64,7 @@ def airport_attributes(airports: DataFrame) -> DataFrame:
 
 def airport_resolution(features: DataFrame, airports: DataFrame) -> DataFrame:
     """Each feature row with the state and coordinates of its origin and destination airports."""
-    attrs = checked_broadcast(airport_attributes(airports))
+    attrs = airport_attributes(airports)
     o = attrs.select(F.col("code").alias("o_code"), F.col("state").alias("origin_state"),
                      F.col("latitude").alias("origin_lat"), F.col("longitude").alias("origin_lon"))
     d = attrs.select(F.col("code").alias("d_code"), F.col("state").alias("dest_state"),

@@ -4,7 +4,7 @@ The preprocess step of the project: raw text rows become 29 typed columns,
 rows without a departure delay or not marked uncancelled are dropped, and
 each kept row is labelled (Delayed), given its scheduled hour and its
 distance to the nearest holiday.  All of it is one narrow plan (scan,
-project, filter, broadcast join) that never shuffles the departures.
+project, filter, calendar join) that never shuffles the departures.
 """
 
 from __future__ import annotations
@@ -64,12 +64,13 @@ def kept_raw_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def feature_rows(raw: DataFrame, calendar: DataFrame, threshold: float = DELAY_THRESHOLD_MINUTES,
+def feature_rows(raw: DataFrame, calendar: DataFrame | None, threshold: float = DELAY_THRESHOLD_MINUTES,
                  lineage: bool = False, extra: list[str] | None = None) -> DataFrame:
     """Kept raw rows turned into feature rows (the columns of FEATURE_COLUMNS).
 
-    ``lineage`` keeps source_file and line_no; ``extra`` keeps further typed
-    columns (for example TaxiOut) for reports built on the same rows.
+    Without a ``calendar`` the rows have no HDays and are not joined to
+    anything.  ``lineage`` keeps source_file and line_no; ``extra`` keeps
+    further typed columns (for example TaxiOut) for reports on the same rows.
     """
     typed_names = ["Year", "DepDelay", "Month", "Day", "Dow", "CRSDepTime", "Distance",
                    "Carrier", "Origin", "Dest"] + [c for c in (extra or []) if c in TYPED_COLUMNS]
@@ -81,8 +82,11 @@ def feature_rows(raw: DataFrame, calendar: DataFrame, threshold: float = DELAY_T
         hour_of_day("CRSDepTime").alias("Hour"),
         delayed_flag("DepDelay", threshold).alias("Delayed"),
     )
-    feats = attach_hdays(feats, calendar)
     cols = list(FEATURE_COLUMNS)
+    if calendar is None:
+        cols.remove("HDays")
+    else:
+        feats = attach_hdays(feats, calendar)
     cols += [c for c in (extra or []) if c not in cols]
     if lineage:
         cols += LINEAGE_COLUMNS

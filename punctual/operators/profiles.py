@@ -13,8 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from punctual.operators.joins import semi_join_small
-from punctual.operators.prepare import filter_origin, most_frequent_value
+from punctual.operators.prepare import filter_origin
 
 
 def rate_columns(flag: Column | None = None) -> list[Column]:
@@ -74,12 +73,12 @@ def rows_of_large_groups(features: DataFrame, origin: str | None = None, min_row
     """Feature rows whose carrier has more than ``min_rows`` rows, rows intact.
 
     The qualifying carriers are computed by a partial aggregate and joined
-    back as a left-semi join (broadcast when the carrier list is small), so a
+    back as a left-semi join (the planner broadcasts the short list), so a
     carrier holding a third of all rows is never gathered into one task.
     """
     rows = filter_origin(features, origin)
     large = carrier_having(rows, None, min_rows).select("Carrier")
-    return semi_join_small(rows, large, ["Carrier"])
+    return rows.join(large, "Carrier", "left_semi").select(*rows.columns)
 
 
 def rows_per_day(features: DataFrame, origin: str | None = None) -> DataFrame:
@@ -91,11 +90,16 @@ def rows_per_day(features: DataFrame, origin: str | None = None) -> DataFrame:
 
 
 def delay_profile_cube(features: DataFrame) -> DataFrame:
-    """Rates for all eight groupings of (Month, Hour, Carrier), with a level name."""
+    """Rates for all eight groupings of (Month, Hour, Carrier), with a level name.
+
+    Rows are counted per finest group first, so only those groups are copied
+    for the other levels.
+    """
     rows = features.filter(F.col("Month").isNotNull() & F.col("Hour").isNotNull() & F.col("Carrier").isNotNull())
-    cube = rows.cube("Month", "Hour", "Carrier").agg(
-        *rate_columns(), F.grouping("Month").alias("g_m"), F.grouping("Hour").alias("g_h"),
-        F.grouping("Carrier").alias("g_c"),
+    groups = rows.groupBy("Month", "Hour", "Carrier").agg(*rate_columns())
+    cube = groups.cube("Month", "Hour", "Carrier").agg(
+        F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"),
+        F.grouping("Month").alias("g_m"), F.grouping("Hour").alias("g_h"), F.grouping("Carrier").alias("g_c"),
     )
     level = F.concat_ws(
         "+",
@@ -180,12 +184,19 @@ def route_delay_rates(features: DataFrame, origin: str | None = None, min_rows:
 
 
 def hub_versus_rest(features: DataFrame, hub: str | None = None) -> DataFrame:
-    """Monthly rates of the busiest origin ('hub') against all other origins ('rest')."""
-    hub = most_frequent_value(features, "Origin") if hub is None else hub
-    side = F.when(F.col("Origin") == F.lit(hub), F.lit("hub")).otherwise(F.lit("rest"))
-    rows = features.filter(F.col("Month").isNotNull()).withColumn("side", side)
-    return rate_by(rows, ["Month", "side"]).select(
-        "Month", "side", F.lit(hub).alias("hub_code"), "flights", "delayed", "rate")
+    """Monthly rates of the busiest origin ('hub', ties: smallest code) against all other origins ('rest').
+
+    Flights are counted per month and origin once; the hub is found, and the
+    rest added up, among those groups.
+    """
+    groups = features.groupBy("Month", "Origin").agg(*rate_columns())
+    busiest = Window.orderBy(F.isnull("Origin"), F.desc("origin_flights"), "Origin")
+    found = F.first("Origin").over(busiest) if hub is None else F.lit(hub)
+    side = F.when(F.col("Origin") == F.col("hub_code"), F.lit("hub")).otherwise(F.lit("rest"))
+    sides = (groups.withColumn("origin_flights", F.sum("flights").over(Window.partitionBy("Origin")))
+             .withColumn("hub_code", found).filter(F.col("Month").isNotNull())
+             .groupBy("Month", side.alias("side"), "hub_code").agg(F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed")))
+    return with_rate(sides).select("Month", "side", "hub_code", "flights", "delayed", "rate")
 
 
 def taxi_out_by_origin_hour(features_with_taxi: DataFrame, min_rows: int = 10) -> DataFrame:

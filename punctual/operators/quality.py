@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.functions import flight_date, is_present, number_text, parse_double, parse_int
-from punctual.operators.joins import anti_join_small
 from punctual.schema import CAUSE_COLUMNS, DOUBLE_COLUMNS, NUMERIC_COLUMNS, RAW_SOURCE_COLUMNS, TYPED_COLUMNS
 
 RAW_NAME = dict(zip(TYPED_COLUMNS, RAW_SOURCE_COLUMNS))
@@ -89,23 +88,6 @@ def validate_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, clean
 
 
-def write_quarantine_split(spark, raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Tag every raw row once and write it, partitioned by whether it is quarantined.
-
-    One scan and one write serve both outputs: the quarantine table is the
-    ``quarantined=true`` partition (source_file, line_no, reasons), the clean
-    rows to pass on to feature preparation are the ``quarantined=false``
-    partition.  Reading a partition back touches only its own folder.
-    """
-    tagged = quarantine_reasons(raw).withColumn("quarantined", F.size("reasons") > 0)
-    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(path)
-    stored = spark.read.parquet(path)
-    flag = F.col("quarantined").cast("boolean")
-    bad = stored.filter(flag).select("source_file", "line_no", "reasons")
-    clean = stored.filter(~flag).drop("reasons", "quarantined")
-    return bad, clean
-
-
 def distinct_raw_rows(raw_with_table: DataFrame) -> DataFrame:
     """One row per distinct delivered line of each table, with its number of copies.
 
@@ -193,7 +175,7 @@ def unknown_codes_report(raw: DataFrame, carriers: DataFrame, airports: DataFram
     def unknown(kind: str, column: str, lookup: DataFrame) -> DataFrame:
         counts = raw.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
         codes = lookup.select(F.col("code").alias("known")).filter(F.col("known").isNotNull()).distinct()
-        missing = anti_join_small(counts, codes, F.col("value") == F.col("known"))
+        missing = counts.join(codes, F.col("value") == F.col("known"), "left_anti")
         return missing.select(F.lit(kind).alias("kind"), "value", "rows")
 
     return (unknown("carrier", "unique_carrier", carriers)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.operators.joins import anti_join_small
-
 # 2^63, to turn a non-negative 64-bit hash into a number in [0, 1).
 _TWO_63 = float(2 ** 63)
 
@@ -63,12 +61,13 @@ def class_weights(features: DataFrame, year: int = 2015) -> DataFrame:
 
 def unseen_test_levels(features: DataFrame, columns: list[str] = ("Carrier", "Dest", "Origin"),
                        train_year: int = 2015, test_year: int = 2016) -> DataFrame:
-    """Levels present in test-year rows but in no train-year row, with their test rows."""
-    out = None
-    for c in columns:
-        test = (features.filter((F.col("Year") == test_year) & F.col(c).isNotNull())
-                .groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("test_rows")))
-        train = features.filter((F.col("Year") == train_year) & F.col(c).isNotNull()).select(F.col(c).alias("value")).distinct()
-        part = anti_join_small(test, train, ["value"]).select(F.lit(c).alias("column_name"), "value", "test_rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Levels present in test-year rows but in no train-year row, with their test rows.
+
+    One pass counts every level in both years.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+    in_year = lambda year: F.count_if(F.col("Year") == year)
+    levels = (features.filter(F.col("Year").isin(train_year, test_year)).select("Year", pairs.alias("p"))
+              .filter("p.value IS NOT NULL").groupBy("p.column_name", "p.value")
+              .agg(in_year(train_year).alias("train_rows"), in_year(test_year).alias("test_rows")))
+    return levels.filter("train_rows = 0").select("column_name", "value", "test_rows")

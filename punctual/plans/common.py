@@ -19,7 +19,8 @@ def calendar(spark: SparkSession, holidays: list[dt.date] = HOLIDAYS) -> DataFra
     return holiday_calendar(spark, holidays)
 
 
-def features(spark: SparkSession, tables_dir: str, lineage: bool = False, extra: list[str] | None = None) -> DataFrame:
-    """Feature rows of both yearly tables of ``tables_dir``."""
+def features(spark: SparkSession, tables_dir: str, lineage: bool = False, extra: list[str] | None = None,
+             hdays: bool = True) -> DataFrame:
+    """Feature rows of both yearly tables of ``tables_dir``; without ``hdays`` they skip the holiday calendar."""
     raw = tables(spark, tables_dir).all_departures()
-    return feature_rows(raw, calendar(spark), lineage=lineage, extra=extra)
+    return feature_rows(raw, calendar(spark) if hdays else None, lineage=lineage, extra=extra)

@@ -18,9 +18,10 @@ from punctual.functions import hour_of_day
 from punctual.ml import models
 from punctual.operators import encode, profiles
 from punctual.operators.calendar import attach_hdays
-from punctual.operators.joins import checked_broadcast
-from punctual.plans.common import calendar
+from punctual.operators.split import class_weights
+from punctual.plans.common import calendar, features
 from punctual.plans.features import exploration_frame_with_order
+from punctual.sources.feature_store import stored
 
 REPORT_SCHEMA = "section string, item string, metric string, value double"
 
@@ -70,34 +71,31 @@ def exploration_report(spark: SparkSession, tables_dir: str, n: int = 2_500_000,
     return out
 
 
-def encoded_categorical_classifier(spark: SparkSession, tables_dir: str, n: int = 2_500_000,
-                                   origin: str | None = None) -> DataFrame:
+def encoded_categorical_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-split logistic regression on one-hot calendar columns and factorized carrier/origin/destination.
 
-    Carrier, Origin and Dest get first-appearance codes (missing = -1); the
-    code tables are small (one row per distinct value) and are joined back
-    with a size-checked broadcast.  Every categorical index is shifted by
-    one so that a missing value is its own level 0.  Returns the model's
-    micro and delayed-class report.
+    All feature rows take part.  Carrier, Origin and Dest get first-appearance
+    codes (missing = -1), joined back to the rows.  Every categorical index is
+    shifted by one so that a missing value is its own level 0.  The encoded
+    rows are stored once and read for the weights, the fit and the scores.
+    Returns the model's micro and delayed-class report.
     """
-    frame = exploration_features(spark, tables_dir, n, origin)
-    codes = encode.factorize_codes(frame)
+    frame = features(spark, tables_dir, lineage=True, hdays=False).withColumn("table_order", F.lit(0))
+    codes = stored(encode.factorize_codes(frame), "value-codes")
     for c in ("Carrier", "Origin", "Dest"):
-        table = checked_broadcast(codes.filter(F.col("column_name") == c).select(
-            F.col("value").alias(f"{c}_value"), F.col("code").alias(f"{c}_code")))
+        table = codes.filter(F.col("column_name") == c).select(F.col("value").alias(f"{c}_value"), F.col("code").alias(f"{c}_code"))
         frame = frame.join(table, frame[c].eqNullSafe(table[f"{c}_value"]), "left").drop(f"{c}_value")
     cats = ["Month", "Day", "Dow", "Hour", "Carrier_code", "Origin_code", "Dest_code"]
     idx = [f"{c}_i" for c in cats]
-    for c, i in zip(cats, idx):
-        frame = frame.withColumn(i, F.coalesce(F.col(c) + 1, F.lit(0)).cast("double"))
-    frame = frame.filter(F.col("Year").isin(2015, 2016))
+    levels = [F.coalesce(F.col(c) + 1, F.lit(0)).cast("double").alias(i) for c, i in zip(cats, idx)]
+    frame = stored(frame.filter(F.col("Year").isin(2015, 2016)).select("Year", "Delayed", *levels), "encoded-rows")
     train = frame.filter(F.col("Year") == 2015)
     test = frame.filter(F.col("Year") == 2016)
-    counts = {r["Delayed"]: r["n"] for r in train.groupBy("Delayed").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total, k = sum(counts.values()), len(counts)
+    weights = {r["Delayed"]: r["weight"] for r in class_weights(frame, 2015).collect()}
+    total = train.count()
     weight = F.lit(1.0)
-    for label, n_c in counts.items():
-        weight = F.when(F.col("Delayed") == label, F.lit(total / (k * n_c))).otherwise(weight)
+    for label, value in weights.items():
+        weight = F.when(F.col("Delayed") == label, F.lit(value)).otherwise(weight)
     encoder = OneHotEncoder(inputCols=idx, outputCols=[f"{c}_v" for c in cats], dropLast=False, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features")
     enc_model = encoder.fit(train)

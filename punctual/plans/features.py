@@ -23,14 +23,17 @@ def prepare_features(spark: SparkSession, tables_dir: str, out_path: str | None
                      report: bool = True) -> DataFrame:
     """The cleaned, labelled feature table of both years, as written by the preprocess job.
 
-    Writes the feature rows as Parquet partitioned by Year, replacing any
-    earlier table at ``out_path`` (by default a folder for ``tables_dir``
-    under the session's shared storage root), prints how many kept rows have
+    Writes the feature rows as Parquet partitioned by Year (replacing any
+    earlier table at ``out_path``, if given), prints how many kept rows have
     no calendar day, and returns the stored table.  The report is one small
     aggregate over the written table, so the raw tables are scanned once.
     """
-    path = out_path or store.table_path(spark, "prepared", tables_dir)
-    store.write_feature_table(features(spark, tables_dir), path)
+    return _stored(spark, features(spark, tables_dir, lineage=True), out_path, report)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, out_path: str | None, report: bool = True) -> DataFrame:
+    path = out_path or store.new_path(spark, "features")
+    store.write_feature_table(rows, path)
     table = store.read_feature_table(spark, path)
     if report:
         counts = prep.rows_without_calendar_day(table).first()
@@ -39,6 +42,19 @@ def prepare_features(spark: SparkSession, tables_dir: str, out_path: str | None
     return table
 
 
+def preprocess_csv(spark: SparkSession, csv_dir: str, out_path: str | None = None) -> DataFrame:
+    """The preprocess job from delivered CSV files: type, clean, label, show five rows, store the feature table."""
+    rows = prep.feature_rows(sources.read_departures_csv(spark, csv_dir), calendar(spark), lineage=True)
+    store.preview(rows, 5).show()
+    return _stored(spark, rows, out_path)
+
+
+def typed_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """All records of the delivered CSV files as one typed table, each with its table, file and line."""
+    typed = prep.parsed_departures(sources.read_departures_csv(spark, csv_dir), extra=["table"])
+    return typed.select("table", "source_file", "line_no", *TYPED_COLUMNS)
+
+
 PREPARE_FEATURES_SQL = with_features("SELECT * FROM features")
 
 
@@ -137,7 +153,7 @@ FROM frame
 
 def default_feature_origin(spark: SparkSession, tables_dir: str) -> str | None:
     """The most frequent Origin of the feature rows (ties: smallest code)."""
-    return prep.most_frequent_value(features(spark, tables_dir), "Origin")
+    return prep.most_frequent_value(features(spark, tables_dir, hdays=False), "Origin")
 
 
 def filter_origin(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:

@@ -1,8 +1,7 @@
 """Encoding, split and model queries: the predict job and the exploration's models.
 
-Each function takes a session and the folder holding the tables.  Fitted
-models are kept per session, tables folder and settings, so the queries that
-report on one model (summary, scored rows, importances) fit it once.
+Each function takes a session and the folder holding the tables.  Models are
+fitted on the tables as they are at the time of the call.
 """
 
 from __future__ import annotations
@@ -16,22 +15,12 @@ from punctual.operators import split as splits
 from punctual.plans.common import features
 from punctual.plans.features import exploration_frame_with_order
 from punctual.plans.sql_text import FEATURE_CTES_SQL, number_sql, with_features
-from punctual.plans.store import feature_table_path, stored_features
+from punctual.plans.store import stored_features, write_features
 from punctual.sources import feature_store as store
 
-_FITTED: dict[tuple, object] = {}
-
-
-def _cached(spark: SparkSession, key: tuple, fit):
-    full = (id(spark.sparkContext), *key)
-    if full not in _FITTED:
-        _FITTED[full] = fit()
-    return _FITTED[full]
-
-
 def split_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sizes of the 2015 training part and the 2016 test part."""
-    return splits.split_by_year(features(spark, tables_dir))
+    return splits.split_by_year(features(spark, tables_dir, hdays=False))
 
 
 SPLIT_BY_YEAR_SQL = with_features("""
@@ -52,12 +41,12 @@ def split_70_30(spark: SparkSession, tables_dir: str, seed: int = models.DEFAULT
 
 def class_balance_by_split(spark: SparkSession, tables_dir: str, seed: int = models.DEFAULT_SEED) -> DataFrame:
     """Label counts on each side of the seeded 70/30 split."""
-    return splits.class_balance_by_split(splits.split_70_30(features(spark, tables_dir, lineage=True), seed))
+    return splits.class_balance_by_split(splits.split_70_30(features(spark, tables_dir, lineage=True, hdays=False), seed))
 
 
 def class_weights(spark: SparkSession, tables_dir: str, year: int = 2015) -> DataFrame:
     """Balanced class weights of the delayed label in the training year."""
-    return splits.class_weights(features(spark, tables_dir), year)
+    return splits.class_weights(features(spark, tables_dir, hdays=False), year)
 
 
 CLASS_WEIGHTS_SQL = with_features("""
@@ -69,7 +58,7 @@ FROM features WHERE Year = 2015 GROUP BY Delayed
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency rank of every level of the categorical feature columns."""
-    return encode.category_index(features(spark, tables_dir))
+    return encode.category_index(features(spark, tables_dir, hdays=False))
 
 
 _LEVELS_SQL = " UNION ALL ".join(
@@ -87,7 +76,7 @@ FROM ({_LEVELS_SQL}) GROUP BY column_name, level
 def one_hot_layout(spark: SparkSession, tables_dir: str, with_origin: bool = False) -> DataFrame:
     """Slot of every categorical level (all kept) and of the numeric columns in the feature vector."""
     columns = ["Month", "Day", "Dow", "Hour", "Carrier", "Dest"] + (["Origin"] if with_origin else [])
-    index = encode.category_index(features(spark, tables_dir), columns)
+    index = encode.category_index(features(spark, tables_dir, hdays=False), columns)
     return encode.one_hot_layout(index, columns)
 
 
@@ -138,7 +127,7 @@ def feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unseen_test_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carrier, destination and origin levels of the test year never seen in the training year."""
-    return splits.unseen_test_levels(features(spark, tables_dir))
+    return splits.unseen_test_levels(features(spark, tables_dir, hdays=False))
 
 
 UNSEEN_TEST_LEVELS_SQL = with_features("\nUNION ALL\n".join(
@@ -150,9 +139,7 @@ UNSEEN_TEST_LEVELS_SQL = with_features("\nUNION ALL\n".join(
 
 
 def _forest(spark: SparkSession, tables_dir: str, leaky: bool, seed: int) -> models.ForestRun:
-    def fit():
-        return models.encoded_forest(stored_features(spark, tables_dir, lineage=True), leaky=leaky, seed=seed)
-    return _cached(spark, ("forest", tables_dir, leaky, seed), fit)
+    return models.encoded_forest(stored_features(spark, tables_dir, lineage=True), leaky=leaky, seed=seed)
 
 
 def predict_job(spark: SparkSession, feature_table: str, leaky: bool = True, seed: int = models.DEFAULT_SEED,
@@ -175,9 +162,7 @@ def predict_job(spark: SparkSession, feature_table: str, leaky: bool = True, see
 def rf_delay_classifier(spark: SparkSession, tables_dir: str, seed: int = models.DEFAULT_SEED,
                         feature_subset: str = "auto") -> DataFrame:
     """The predict job end to end on the stored feature table of ``tables_dir``."""
-    stored_features(spark, tables_dir)
-    return predict_job(spark, feature_table_path(spark, tables_dir), leaky=True, seed=seed,
-                       feature_subset=feature_subset)
+    return predict_job(spark, write_features(spark, tables_dir), leaky=True, seed=seed, feature_subset=feature_subset)
 
 
 def rf_honest_classifier(spark: SparkSession, tables_dir: str, seed: int = models.DEFAULT_SEED) -> DataFrame:
@@ -200,9 +185,9 @@ def feature_importance(spark: SparkSession, tables_dir: str, seed: int = models.
 
 def _year_model(spark: SparkSession, tables_dir: str, model: str) -> models.YearSplitRun:
     if model == "lr":
-        return _cached(spark, ("lr", tables_dir), lambda: models.balanced_logistic_regression(features(spark, tables_dir)))
+        return models.balanced_logistic_regression(stored_features(spark, tables_dir))
     if model == "rf50":
-        return _cached(spark, ("rf50", tables_dir), lambda: models.numeric_forest(features(spark, tables_dir)))
+        return models.numeric_forest(stored_features(spark, tables_dir))
     raise ValueError(f"unknown model {model!r}: use 'lr' or 'rf50'")
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from punctual.operators import lookups
 from punctual.operators import prepare as prep
 from punctual.operators import quality
-from punctual.plans.common import features, tables
+from punctual.operators.prepare import feature_rows
+from punctual.plans.common import calendar, features, tables
 from punctual.plans.sql_text import int_sql, number_sql, with_features
 from punctual.sources import feature_store as store
 from punctual.schema import DOUBLE_COLUMNS, NUMERIC_COLUMNS, RAW_SOURCE_COLUMNS, TYPED_COLUMNS
@@ -41,9 +42,16 @@ NUMERIC_PARSE_REPORT_SQL = with_features("\nUNION ALL\n".join(
 
 
 def quarantine_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the tagged raw rows (quarantined or clean) and return (quarantine table, clean rows)."""
-    path = out_path or store.table_path(spark, "quarantine", tables_dir)
-    return quality.write_quarantine_split(spark, tables(spark, tables_dir).all_departures(), path)
+    """Set rows that break a rule apart and prepare the clean ones; returns both written tables.
+
+    ``quarantined`` has source_file, line_no and reasons, ``features`` the
+    feature rows of all clean raw rows.
+    """
+    path = out_path or store.new_path(spark, "quarantine")
+    bad, clean = quality.validate_and_quarantine(tables(spark, tables_dir).all_departures())
+    bad.write.mode("overwrite").parquet(f"{path}/quarantined")
+    store.write_feature_table(feature_rows(clean, calendar(spark), lineage=True), f"{path}/features")
+    return spark.read.schema(bad.schema).parquet(f"{path}/quarantined"), store.read_feature_table(spark, f"{path}/features")
 
 
 def validate_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,12 +200,12 @@ FROM parsed WHERE Year IS NOT NULL AND Month IS NOT NULL GROUP BY Year, Month
 
 def carrier_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feature row with the airline that held its carrier code on the flight date."""
-    return lookups.carrier_resolution(features(spark, tables_dir), tables(spark, tables_dir).carriers())
+    return lookups.carrier_resolution(features(spark, tables_dir, hdays=False), tables(spark, tables_dir).carriers())
 
 
 CARRIER_RESOLUTION_SQL = with_features("""
 , rows AS (
-  SELECT row_number() OVER () AS rid, Year, Month, Day, Carrier, upper(trim(Carrier)) AS code, Delayed,
+  SELECT row_number() OVER () AS rid, Year, Month, Day, Carrier, upper(regexp_replace(Carrier, '^\\s+|\\s+$', '', 'g')) AS code, Delayed,
          CASE WHEN Month = floor(Month) AND Day = floor(Day) AND Month BETWEEN 1 AND 12 AND Day BETWEEN 1 AND 31
               THEN TRY_CAST(printf('%04d-%02d-%02d', Year, CAST(Month AS INTEGER), CAST(Day AS INTEGER)) AS DATE) END AS dt
   FROM features
@@ -214,7 +222,7 @@ FROM matched WHERE k = 1
 
 def airport_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feature row with origin and destination airport attributes."""
-    return lookups.airport_resolution(features(spark, tables_dir), tables(spark, tables_dir).airports())
+    return lookups.airport_resolution(features(spark, tables_dir, hdays=False), tables(spark, tables_dir).airports())
 
 
 AIRPORT_RESOLUTION_SQL = with_features("""

@@ -19,7 +19,7 @@ _RATE_SQL = ("CAST(count(*) AS BIGINT) AS flights, "
 
 def delay_rate_by_month(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
     """Share of delayed departures per month."""
-    return profiles.delay_rate_by_month(features(spark, tables_dir), origin)
+    return profiles.delay_rate_by_month(features(spark, tables_dir, hdays=False), origin)
 
 
 DELAY_RATE_BY_MONTH_SQL = with_features(f"""
@@ -29,7 +29,7 @@ SELECT Month, {_RATE_SQL} FROM features WHERE Month IS NOT NULL GROUP BY Month
 
 def delay_rate_by_hour(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
     """Share of delayed departures per scheduled hour (0-24)."""
-    return profiles.delay_rate_by_hour(features(spark, tables_dir), origin)
+    return profiles.delay_rate_by_hour(features(spark, tables_dir, hdays=False), origin)
 
 
 DELAY_RATE_BY_HOUR_SQL = with_features(f"""
@@ -39,7 +39,7 @@ SELECT Hour, {_RATE_SQL} FROM features WHERE Hour IS NOT NULL GROUP BY Hour
 
 def delay_rate_by_weekday(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
     """Share of delayed departures per day of week."""
-    return profiles.delay_rate_by_weekday(features(spark, tables_dir), origin)
+    return profiles.delay_rate_by_weekday(features(spark, tables_dir, hdays=False), origin)
 
 
 DELAY_RATE_BY_WEEKDAY_SQL = with_features(f"""
@@ -59,7 +59,7 @@ SELECT HDays, {_RATE_SQL} FROM features GROUP BY HDays
 
 def carrier_having(spark: SparkSession, tables_dir: str, origin: str | None = None, min_rows: int = 10) -> DataFrame:
     """Delay rate per carrier with more than ``min_rows`` flights."""
-    return profiles.carrier_having(features(spark, tables_dir), origin, min_rows)
+    return profiles.carrier_having(features(spark, tables_dir, hdays=False), origin, min_rows)
 
 
 CARRIER_HAVING_SQL = with_features(f"""
@@ -71,7 +71,7 @@ GROUP BY Carrier HAVING count(*) > 10
 def top_carriers(spark: SparkSession, tables_dir: str, origin: str | None = None, min_rows: int = 10,
                  k: int = 15) -> DataFrame:
     """The ``k`` carriers with the highest delay rate among those with enough flights."""
-    return profiles.top_carriers(features(spark, tables_dir), origin, min_rows, k)
+    return profiles.top_carriers(features(spark, tables_dir, hdays=False), origin, min_rows, k)
 
 
 TOP_CARRIERS_SQL = with_features(f"""
@@ -96,7 +96,7 @@ WHERE Carrier IN (SELECT Carrier FROM features WHERE Carrier IS NOT NULL GROUP B
 
 def rows_per_day(spark: SparkSession, tables_dir: str, origin: str | None = None) -> DataFrame:
     """Rows per flight date triple and per year."""
-    return profiles.rows_per_day(features(spark, tables_dir), origin)
+    return profiles.rows_per_day(features(spark, tables_dir, hdays=False), origin)
 
 
 ROWS_PER_DAY_SQL = with_features("""
@@ -109,7 +109,7 @@ FROM features GROUP BY Year, Month, Day
 
 def delay_profile_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay rates for every grouping of month, hour and carrier."""
-    return profiles.delay_profile_cube(features(spark, tables_dir))
+    return profiles.delay_profile_cube(features(spark, tables_dir, hdays=False))
 
 
 DELAY_PROFILE_CUBE_SQL = with_features(f"""
@@ -124,7 +124,7 @@ GROUP BY CUBE (Month, Hour, Carrier)
 
 def carrier_rank_by_month(spark: SparkSession, tables_dir: str, min_rows: int = 10, k: int = 3) -> DataFrame:
     """The ``k`` most delayed carriers of each year and month."""
-    return profiles.carrier_rank_by_month(features(spark, tables_dir), min_rows, k)
+    return profiles.carrier_rank_by_month(features(spark, tables_dir, hdays=False), min_rows, k)
 
 
 CARRIER_RANK_BY_MONTH_SQL = with_features(f"""
@@ -139,7 +139,7 @@ QUALIFY rank <= 3
 
 def daily_delay_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily flights, delays, rate and trailing seven-day rate over 2015-2016."""
-    return profiles.daily_delay_series(spark, features(spark, tables_dir))
+    return profiles.daily_delay_series(spark, features(spark, tables_dir, hdays=False))
 
 
 DAILY_DELAY_SERIES_SQL = with_features("""
@@ -165,7 +165,7 @@ WINDOW w AS (ORDER BY flight_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 
 def year_over_year_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's 2016 delay rate against the same month of 2015."""
-    return profiles.year_over_year_by_month(features(spark, tables_dir))
+    return profiles.year_over_year_by_month(features(spark, tables_dir, hdays=False))
 
 
 YEAR_OVER_YEAR_BY_MONTH_SQL = with_features("""
@@ -183,7 +183,7 @@ FROM features WHERE Year IN (2015, 2016) AND Month IS NOT NULL GROUP BY Month
 
 def delay_histogram(spark: SparkSession, tables_dir: str, width: float = 15.0) -> DataFrame:
     """Departure delay distribution in fixed-width minute buckets, per year."""
-    return profiles.delay_histogram(features(spark, tables_dir), width)
+    return profiles.delay_histogram(features(spark, tables_dir, hdays=False), width)
 
 
 DELAY_HISTOGRAM_SQL = with_features("""
@@ -194,7 +194,7 @@ FROM features GROUP BY 1, 2
 
 def route_delay_rates(spark: SparkSession, tables_dir: str, origin: str | None = None, min_rows: int = 10) -> DataFrame:
     """Delay rate, mean delay and mean distance per route with enough flights."""
-    return profiles.route_delay_rates(features(spark, tables_dir), origin, min_rows)
+    return profiles.route_delay_rates(features(spark, tables_dir, hdays=False), origin, min_rows)
 
 
 ROUTE_DELAY_RATES_SQL = with_features(f"""
@@ -206,7 +206,7 @@ GROUP BY Origin, Dest HAVING count(*) > 10
 
 def hub_versus_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly delay rate of the busiest origin against all other origins."""
-    return profiles.hub_versus_rest(features(spark, tables_dir))
+    return profiles.hub_versus_rest(features(spark, tables_dir, hdays=False))
 
 
 HUB_VERSUS_REST_SQL = with_features(f"""
@@ -219,7 +219,7 @@ FROM features, hub WHERE Month IS NOT NULL GROUP BY 1, 2, 3
 
 def taxi_out_by_origin_hour(spark: SparkSession, tables_dir: str, min_rows: int = 10) -> DataFrame:
     """Mean taxi-out minutes and delay rate per origin and scheduled hour."""
-    return profiles.taxi_out_by_origin_hour(features(spark, tables_dir, extra=["TaxiOut"]), min_rows)
+    return profiles.taxi_out_by_origin_hour(features(spark, tables_dir, extra=["TaxiOut"], hdays=False), min_rows)
 
 
 TAXI_OUT_BY_ORIGIN_HOUR_SQL = with_features("""
@@ -232,7 +232,7 @@ GROUP BY Origin, Hour HAVING count(*) > 10
 
 def delay_rate_by_carrier_and_hour(spark: SparkSession, tables_dir: str, min_rows: int = 10) -> DataFrame:
     """Delay rate per (Carrier, Hour) with more than ``min_rows`` flights."""
-    return profiles.delay_rate_by_carrier_and_hour(features(spark, tables_dir), min_rows)
+    return profiles.delay_rate_by_carrier_and_hour(features(spark, tables_dir, hdays=False), min_rows)
 
 
 DELAY_RATE_BY_CARRIER_AND_HOUR_SQL = with_features(f"""

@@ -8,15 +8,13 @@ file by file, so a re-delivered file replaces its earlier rows.
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from punctual.operators.joins import semi_join_small
 from punctual.schema import FEATURE_COLUMNS, FEATURE_SCHEMA
 
 KEY_COLUMNS = ["source_file", "line_no"]
@@ -46,10 +44,26 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
-def table_path(spark: SparkSession, name: str, source: str) -> str:
-    """A stable folder under the storage root for table ``name`` built from ``source``."""
-    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return os.path.join(storage_root(spark), "punctual", f"{name}_{digest}")
+def new_path(spark: SparkSession, name: str) -> str:
+    """A folder under the storage root that no other table has: results still being read stay whole."""
+    return os.path.join(storage_root(spark), "punctual", f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of its own and read back.
+
+    The written table cuts the lineage: a lost executor costs a file read, not
+    the work before it.
+    """
+    path = new_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on whichever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 def write_feature_table(features: DataFrame, path: str) -> None:
@@ -85,33 +99,20 @@ def merge_keyed_features(spark: SparkSession, path: str, incoming: DataFrame) ->
 
     Matched keys are replaced, new keys inserted, nothing is deleted.  The
     table is partitioned by source_file and written with dynamic partition
-    overwrite, so only files present in ``incoming`` are rewritten.  The
-    merged rows are checkpointed first, which cuts their lineage from the
-    partitions about to be replaced.
+    overwrite, so only files present in ``incoming`` are rewritten.  Both the
+    incoming and the merged rows are stored first: the former are parsed once,
+    and the latter no longer read the partitions about to be replaced.  Rows
+    are dealt by file for the write, large files to several tasks.
     """
-    incoming = incoming.dropDuplicates(KEY_COLUMNS).select(*KEYED_FEATURE_SCHEMA.fieldNames())
-    current = _read_if_present(spark, path)
-    if current is not None:
-        touched = semi_join_small(current, incoming.select("source_file"), ["source_file"])
+    names = KEYED_FEATURE_SCHEMA.fieldNames()
+    merged = incoming = incoming.dropDuplicates(KEY_COLUMNS).select(*names).checkpoint()
+    if path_exists(spark, path):
+        current = spark.read.schema(KEYED_FEATURE_SCHEMA).parquet(path)
+        touched = current.join(incoming.select("source_file").distinct(), "source_file", "left_semi")
         kept = touched.join(incoming.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
-        merged = kept.select(*KEYED_FEATURE_SCHEMA.fieldNames()).unionByName(incoming)
-    else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy("source_file").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The keyed table at ``path``, or None before its first merge."""
-    try:
-        return spark.read.schema(KEYED_FEATURE_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
+        merged = kept.select(*names).unionByName(incoming).checkpoint()
+    (merged.hint("rebalance", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source_file").parquet(path))
 
 
 def read_keyed_features(spark: SparkSession, path: str) -> DataFrame:

@@ -30,15 +30,17 @@ from punctual.operators.calendar import holiday_calendar
 from punctual.operators.prepare import feature_rows
 from punctual.operators.quality import quarantine_reasons
 from punctual.schema import FEATURE_COLUMNS, RAW_SCHEMA
+from punctual.sources.feature_store import path_exists
 
 STREAM_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("table", T.StringType(), True)])
 
 
-def raw_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw departure rows as they arrive, one or more delivered files per micro-batch."""
-    return (spark.readStream.schema(STREAM_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def raw_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw departure rows as they arrive; ``files_per_batch`` bounds a micro-batch, else it takes all that is there."""
+    reader = spark.readStream.schema(STREAM_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -62,9 +64,9 @@ def _latest_per_key(spark: SparkSession, path: str, keys: list[str], columns: li
     return log.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
 
 
-def run_feature_ingest(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str) -> None:
+def run_feature_ingest(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Append the feature rows of newly arrived files to the feature table (exactly once)."""
-    features = feature_rows(raw_stream(spark, landing_dir), holiday_calendar(spark))
+    features = feature_rows(raw_stream(spark, landing_dir, files_per_batch), holiday_calendar(spark))
     _run(features.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
 
 
@@ -72,13 +74,13 @@ def read_ingested_features(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*FEATURE_COLUMNS)
 
 
-def run_delay_rate_by_month(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str) -> None:
+def run_delay_rate_by_month(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Keep flights and delays per (Year, Month) in streaming state; write updated months per batch.
 
     Late rows count toward their flight month, whichever file brings them;
     the state holds one row per month, so it stays small without a watermark.
     """
-    features = feature_rows(raw_stream(spark, landing_dir), holiday_calendar(spark))
+    features = feature_rows(raw_stream(spark, landing_dir, files_per_batch), holiday_calendar(spark))
     counts = (features.filter(F.col("Month").isNotNull()).groupBy("Year", "Month")
               .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("Delayed") == 1).alias("delayed")))
     _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path)), checkpoint)
@@ -89,9 +91,9 @@ def read_delay_rate_by_month(spark: SparkSession, out_path: str) -> DataFrame:
     return latest.withColumn("rate", F.col("delayed") / F.col("flights"))
 
 
-def run_carrier_counts(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str) -> None:
+def run_carrier_counts(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Keep flights and delays per carrier in streaming state; write updated carriers per batch."""
-    features = feature_rows(raw_stream(spark, landing_dir), holiday_calendar(spark))
+    features = feature_rows(raw_stream(spark, landing_dir, files_per_batch), holiday_calendar(spark))
     counts = (features.filter(F.col("Carrier").isNotNull()).groupBy("Carrier")
               .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("Delayed") == 1).alias("delayed")))
     _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path)), checkpoint)
@@ -104,14 +106,23 @@ def read_carrier_having(spark: SparkSession, out_path: str, min_rows: int = 10)
             .select("Carrier", "flights", "delayed", (F.col("delayed") / F.col("flights")).alias("rate")))
 
 
-def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str) -> None:
+def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Pass each delivered line (table, source_file, line_no) once, whenever its repeats arrive.
 
-    The seen keys are streaming state kept in the checkpoint.  On a cluster,
-    a RocksDB state store keeps that state off the executor heap.
+    New rows are compared with the lines already stored, so no state grows
+    with the stream.  A batch replayed after a restart ignores and replaces
+    its own earlier output.
     """
-    rows = raw_stream(spark, landing_dir).dropDuplicates(["table", "source_file", "line_no"])
-    _run(rows.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
+    keys = ["table", "source_file", "line_no"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(keys)
+        if path_exists(spark, out_path):
+            earlier = spark.read.parquet(out_path).filter(F.col("batch_id") < batch_id)
+            rows = rows.join(earlier.select(*keys), keys, "left_anti")
+        rows.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
+
+    _run(raw_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write), checkpoint)
 
 
 def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
@@ -119,13 +130,13 @@ def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def run_quarantine(spark: SparkSession, landing_dir: str, quarantine_path: str, features_path: str,
-                   checkpoint: str) -> None:
+                   checkpoint: str, files_per_batch: int | None = None) -> None:
     """Tag arriving rows; tagged rows go to the quarantine table, clean rows on as feature rows.
 
     Both tables are written per batch id, so a batch replayed after a
     restart replaces its own earlier output.
     """
-    tagged = quarantine_reasons(raw_stream(spark, landing_dir))
+    tagged = quarantine_reasons(raw_stream(spark, landing_dir, files_per_batch))
     calendar = holiday_calendar(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -144,14 +155,13 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
 
 
 def run_daily_counts(spark: SparkSession, landing_dir: str, out_path: str, arrivals_path: str,
-                     checkpoint: str) -> None:
-    """Flights and delays per real flight date, plus the log of arrived file months.
+                     checkpoint: str, files_per_batch: int | None = None) -> None:
+    """Flights and delays per real flight date, plus the log of arrived files.
 
-    A day can be closed once the files of its month and of the two following
-    months have arrived (late rows sit at most two files later); the arrival
-    log makes that decision possible when reading.
+    Late rows sit at most two months later, so a day is final once all files
+    of its month and the two after it have arrived; the log tells which have.
     """
-    features = feature_rows(raw_stream(spark, landing_dir), holiday_calendar(spark), lineage=True)
+    features = feature_rows(raw_stream(spark, landing_dir, files_per_batch), holiday_calendar(spark), lineage=True)
     rows = features.withColumn("flight_date", flight_date("Year", "Month", "Day")).filter(F.col("flight_date").isNotNull())
     counts = rows.groupBy("flight_date").agg(
         F.count(F.lit(1)).alias("flights"), F.count_if(F.col("Delayed") == 1).alias("delayed"))
@@ -160,33 +170,37 @@ def run_daily_counts(spark: SparkSession, landing_dir: str, out_path: str, arriv
         batch.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
 
     _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    months = F.regexp_extract(F.col("source_file"), r"/([0-9]{6})", 1)
-    arrived = raw_stream(spark, landing_dir).select(months.alias("file_month")).dropDuplicates(["file_month"])
+    arrived = raw_stream(spark, landing_dir, files_per_batch).select("source_file").dropDuplicates(["source_file"])
     _run(arrived.writeStream.format("parquet").option("path", arrivals_path).outputMode("append"),
          checkpoint + "_arrivals")
 
 
-def read_daily_counts(spark: SparkSession, out_path: str, arrivals_path: str | None = None) -> DataFrame:
-    """Latest counts per flight date; with ``arrivals_path``, also whether each day is closed."""
+def read_daily_counts(spark: SparkSession, out_path: str, arrivals_path: str | None = None,
+                      expected: DataFrame | None = None) -> DataFrame:
+    """Latest counts per flight date; with the arrivals and the ``expected`` files, also whether each day is closed.
+
+    ``expected`` lists every source_file that is to be delivered.  A day stays
+    open while one of its month or the two following months is missing.
+    """
     latest = _latest_per_key(spark, out_path, ["flight_date"], ["flight_date", "flights", "delayed"])
-    if arrivals_path is None:
+    if arrivals_path is None or expected is None:
         return latest
-    arrived = spark.read.parquet(arrivals_path).select("file_month").distinct()
-    needed = latest.select("flight_date", F.explode(F.array(*[
-        F.date_format(F.add_months(F.trunc("flight_date", "month"), k), "yyyyMM") for k in range(3)
-    ])).alias("file_month"))
-    have = needed.join(arrived, "file_month", "left_semi").groupBy("flight_date").agg(F.count(F.lit(1)).alias("n"))
-    return latest.join(have, "flight_date", "left").withColumn("closed", F.coalesce(F.col("n") == 3, F.lit(False))).drop("n")
+    month = F.to_date(F.regexp_extract("source_file", r"/([0-9]{6})", 1), "yyyyMM")
+    missing = expected.join(spark.read.parquet(arrivals_path), "source_file", "left_anti").select(month.alias("month"))
+    open_months = missing.select(F.explode(F.array(*(F.add_months("month", -k) for k in range(3)))).alias("month")).distinct()
+    joined = latest.withColumn("month", F.trunc("flight_date", "month")).join(
+        open_months.withColumn("open", F.lit(True)), "month", "left")
+    return joined.select("flight_date", "flights", "delayed", F.isnull("open").alias("closed"))
 
 
 def run_scoring(spark: SparkSession, landing_dir: str, model, out_path: str, checkpoint: str,
-                prepare=None) -> None:
+                prepare=None, files_per_batch: int | None = None) -> None:
     """Score arriving departures with a fitted pipeline model and append the scored rows.
 
     ``prepare`` turns feature rows into the model's input columns (for
     example categorical columns as level text).
     """
-    features = feature_rows(raw_stream(spark, landing_dir), holiday_calendar(spark), lineage=True)
+    features = feature_rows(raw_stream(spark, landing_dir, files_per_batch), holiday_calendar(spark), lineage=True)
     rows = features.filter(F.col("Distance").isNotNull() & F.col("HDays").isNotNull())
     if prepare is not None:
         rows = prepare(rows)

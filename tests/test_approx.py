@@ -74,18 +74,11 @@ def test_top_routes_estimates_and_coverage(spark, medium_dir):
             assert (o, d) in got
 
 
-def test_misra_gries_bound_on_made_rows(spark):
+def test_busiest_routes_of_made_rows(spark):
     # Invented routes with a dominant pair, ties and null parts.
     rows = [("AAA", "BBB")] * 300 + [("AAA", "CCC")] * 40 + [(f"X{i % 37}", "ZZZ") for i in range(500)]
     rows += [(None, "BBB"), ("AAA", None), ("aaa", "BBB"), ("AAA ", "BBB")]
     df = spark.createDataFrame(rows, "Origin string, Dest string").repartition(4)
-    m = 10
-    got = {(r.Origin, r.Dest): r.flights for r in approx.approx_top_routes(df, k=3, counters=m).collect()}
-    n = sum(1 for o, d in rows if o is not None and d is not None)
-    truth = {}
-    for o, d in rows:
-        if o is not None and d is not None:
-            truth[(o, d)] = truth.get((o, d), 0) + 1
-    assert ("AAA", "BBB") in got
-    for route, est in got.items():
-        assert 0 <= truth[route] - est <= n / (m + 1)
+    found = approx.busiest_routes(df, k=3)
+    assert [tuple(r) for r in found.collect()] == [("AAA", "BBB", 300), ("AAA", "CCC", 40), ("X0", "ZZZ", 14)]
+    assert "Pandas" not in found._jdf.queryExecution().executedPlan().toString()

@@ -91,18 +91,40 @@ def test_first_rows_in_file_order_matches_sort(spark):
         assert got == sorted(ordered[:n]), n
 
 
-def test_csv_delivery_reads_like_parquet(spark, small_dir):
-    raw = read_departures(spark, os.path.join(small_dir, "departures_2015.parquet"))
-    one_file = raw.filter(F.col("source_file") == "2015/201503_d000.csv")
-    folder = tempfile.mkdtemp(prefix="punctual-csv-")
-    out = os.path.join(folder, "2015")
-    one_file.select(*RAW_SOURCE_COLUMNS, "trailing").coalesce(1).write.option("header", True).csv(out)
-    back = read_departures_csv(spark, out)
-    assert back.columns == RAW_COLUMNS
-    key = ["Year", "Month", "Day", "Carrier", "DepDelay", "Cancelled", "Distance"]
-    a = sorted(map(tuple, parsed_departures(one_file).select(key).collect()), key=str)
-    b = sorted(map(tuple, parsed_departures(back).select(key).collect()), key=str)
-    assert a == b
+def test_csv_records_keep_their_fields_and_lines(spark, tmp_path):
+    # Made-up records: quoted commas, quotes and line breaks, an empty text, too few and too many fields.
+    folder = tmp_path / "2015"
+    folder.mkdir()
+    width = len(RAW_SOURCE_COLUMNS)
+    records = ['2015,"a,b","say ""x""","two\nlines","", pad ' + "," * (width - 5), "2016,1", "2017" + "," * (width + 3)]
+    (folder / "201501_d000.csv").write_text("\n".join([",".join(RAW_SOURCE_COLUMNS) + ",", *records]) + "\n")
+    rows = sorted(read_departures_csv(spark, str(folder)).collect(), key=lambda r: r.line_no)
+    assert [r.line_no for r in rows] == [2, 3, 4] and {r.source_file for r in rows} == {"2015/201501_d000.csv"}
+    assert tuple(rows[0])[:7] == ("2015", "a,b", 'say "x"', "two\nlines", "", " pad ", None)
+    assert tuple(rows[1])[:4] == ("2016", "1", None, None) and rows[2].year == "2017"
+
+
+def test_csv_line_numbers_run_on_over_the_blocks_of_a_file(spark, tmp_path):
+    folder = tmp_path / "2016"
+    folder.mkdir()
+    for name, count in (("201601_d000.csv", 30_000), ("201602_d000.csv", 7)):
+        lines = [f"{i}" + "," * len(RAW_SOURCE_COLUMNS) for i in range(2, count + 2)]
+        (folder / name).write_text("\n".join([",".join(RAW_SOURCE_COLUMNS) + ",", *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        found = read_departures_csv(spark, str(folder), multi_line=False)
+        assert found.rdd.getNumPartitions() > 5
+        assert found.count() == 30_007 and found.filter("year <> line_no").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_calendar_of_three_centuries(spark):
+    holidays = [dt.date(1800, 7, 1), dt.date(2099, 12, 31)]
+    days = holiday_calendar(spark, holidays)
+    assert days.count() == (dt.date(2099, 12, 31) - dt.date(1800, 1, 1)).days + 1
+    assert {r.hdays for r in days.filter("cal_year IN (1800, 2099) AND cal_month = 7 AND cal_day = 1").collect()} == {0.0, 183.0}
 
 
 def test_flight_date_matches_python_dates(spark):

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from punctual.ml.models import encoded_forest, numeric_forest
+from punctual.operators.split import split_70_30
 from punctual.plans import modeling as mq
+from punctual.plans import reports as rq
+from punctual.plans.common import features
 from punctual.plans.features import PREPARE_FEATURES_SQL
+from punctual.schema import FEATURE_COLUMNS
 from tests.conftest import compare_with_sql, duck
 
 CASES = [
@@ -39,8 +45,8 @@ def test_split_70_30_is_whole_disjoint_and_near_30_percent(spark, medium_dir):
 
 
 def test_split_does_not_depend_on_partitioning(spark, small_dir):
-    a = mq.split_70_30(spark, small_dir)
-    b = a.repartition(3)
+    rows = features(spark, small_dir, lineage=True)
+    a, b = split_70_30(rows), split_70_30(rows.repartition(3).orderBy("Delay"))
     key = ["Year", "Delay", "Month", "Day", "Hour", "Carrier", "Dest", "side"]
     assert sorted(map(tuple, a.select(key).collect())) == sorted(map(tuple, b.select(key).collect()))
 
@@ -55,18 +61,35 @@ def test_class_balance_sums_to_label_totals(spark, medium_dir):
         assert abs(test - 0.3 * n) <= 4 * math.sqrt(0.21 * n)
 
 
-def test_feature_vector_rows_and_one_hot_sums(spark, small_dir):
-    df = mq.feature_vector(spark, small_dir)
-    layout = mq.one_hot_layout(spark, small_dir).collect()
-    width = len(layout)
-    rows = df.collect()
-    expected = duck(small_dir).execute(
-        f"SELECT count(*) FROM ({PREPARE_FEATURES_SQL}) WHERE Distance IS NOT NULL AND HDays IS NOT NULL").fetchone()[0]
-    assert len(rows) == expected
-    cats = width - 3
-    for r in rows[:500]:
-        assert len(r.features) == width
-        assert sum(r.features[:cats]) <= 6 and all(v in (0.0, 1.0) for v in r.features[:cats])
+def test_feature_vector_has_the_slots_of_the_layout(spark, small_dir):
+    slots = {(r.column_name, r.level): r.slot for r in mq.one_hot_layout(spark, small_dir).collect()}
+    rows = duck(small_dir).execute(
+        f"SELECT {', '.join(FEATURE_COLUMNS)} FROM ({PREPARE_FEATURES_SQL}) WHERE Distance IS NOT NULL AND HDays IS NOT NULL").fetchall()
+    expected = Counter()
+    for row in (dict(zip(FEATURE_COLUMNS, r)) for r in rows):
+        levels = [(c, None if row[c] is None else str(row[c])) for c in ("Month", "Day", "Dow", "Hour", "Carrier", "Dest")]
+        vector = {slots[level]: 1.0 for level in levels if level[1] is not None}
+        vector |= {slots[c, None]: row[c] for c in ("Delay", "Distance", "HDays") if row[c]}
+        expected[row["Delayed"], tuple(sorted(vector.items()))] += 1
+    found = mq.feature_vector(spark, small_dir).collect()
+    assert {len(r.features) for r in found} == {len(slots)}
+    assert Counter((r.label, tuple((i, v) for i, v in enumerate(r.features) if v)) for r in found) == expected
+
+
+def test_forests_do_not_depend_on_the_layout_of_their_rows(spark, small_dir):
+    rows = features(spark, small_dir, lineage=True)
+    spread = rows.repartition(7).orderBy("Delay")
+    shown = lambda scored: sorted(map(tuple, scored.select("Delay", "Distance", "probability_of_1", "prediction").collect()))
+    first, second = (encoded_forest(r).scored.withColumnRenamed("p_delay", "probability_of_1") for r in (rows, spread))
+    assert shown(first) == shown(second)
+    first, second = (numeric_forest(r, num_trees=5).scored for r in (rows, spread))
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+
+
+def test_profiles_read_no_calendar(spark, small_dir):
+    for query in (rq.carrier_having, rq.delay_rate_by_hour):
+        plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "day_of_month" not in plan
 
 
 def test_leaky_forest_beats_the_honest_one(spark, small_dir):
@@ -150,7 +173,6 @@ FROM (VALUES (0.0), (1.0)) a(l), (VALUES (0.0), (1.0)) b(p)
 def _hour_rule_scores(spark, folder):
     """Test rows of the year split scored by a fixed rule: delayed when the hour's training rate is at least
     the overall training rate."""
-    from punctual.plans.common import features
     rows = features(spark, folder)
     train = rows.filter(F.col("Year") == 2015)
     everything = Window.partitionBy()

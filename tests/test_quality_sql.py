@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from punctual.operators.lookups import carrier_resolution
 from punctual.plans import quality as qq
-from tests.conftest import compare_with_sql
+from punctual.plans.sql_text import with_features
+from tests.conftest import compare_with_sql, duck
 
 CASES = [
     (qq.numeric_parse_report, qq.NUMERIC_PARSE_REPORT_SQL),
@@ -24,3 +26,17 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, medium_dir, query, sql):
     compare_with_sql(spark, medium_dir, query, sql)
+
+
+def test_clean_rows_go_on_as_features(spark, medium_dir):
+    _, clean = qq.quarantine_job(spark, medium_dir)
+    lines = duck(medium_dir).execute(with_features(
+        f"SELECT count(*) FROM features_lineage f WHERE NOT EXISTS (SELECT 1 FROM ({qq.VALIDATE_AND_QUARANTINE_SQL}) q "
+        "WHERE q.source_file = f.source_file AND q.line_no = f.line_no)")).fetchone()[0]
+    assert clean.count() == lines > 0
+
+
+def test_carrier_codes_lose_all_white_space_around_them(spark):
+    rows = spark.createDataFrame([(2016, 3.0, 1.0, "\tzz\n", 0.0)], "Year int, Month double, Day double, Carrier string, Delayed double")
+    carriers = spark.sql("SELECT 7L AS airline_id, 'ZZ' AS code, 'Z' AS name, DATE'2000-01-01' AS valid_from, CAST(NULL AS DATE) AS valid_to")
+    assert carrier_resolution(rows, carriers).first()["airline_id"] == 7

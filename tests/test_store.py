@@ -43,10 +43,10 @@ def test_upsert_matches_sql(spark, medium_dir):
 
 
 def test_upsert_again_changes_nothing(spark, small_dir):
-    first = sorted(tuple(r) for r in sq.upsert_feature_rows(spark, small_dir).collect())
-    path = feature_store.table_path(spark, "keyed_features", small_dir)
+    path = feature_store.new_path(spark, "keyed-features")
+    first = sorted(tuple(r) for r in sq.upsert_feature_rows(spark, small_dir, path).collect())
     assert spark.read.parquet(path).groupBy("source_file", "line_no").count().filter("count > 1").count() == 0
-    again = sorted(tuple(r) for r in sq.upsert_feature_rows(spark, small_dir).collect())
+    again = sorted(tuple(r) for r in sq.upsert_feature_rows(spark, small_dir, path).collect())
     assert first == again
 
 
