@@ -74,15 +74,16 @@ def mix_sources(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
                .withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
                .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
                .withColumn("inclusion", F.coalesce(F.try_divide("wanted", "source_size"), F.lit(0.0))))
-    placed = rows.join(_edge_bands(rows, sources), "key")
+    # Stored, the few rows about sources have a known size, and the planner need not deal documents by source.
+    placed = rows.join(stored(_edge_bands(rows, sources), "source-edges"), "key")
 
     # Within a source the inclusion odds are one number, so bands of the draw are bands of the order too.
     odds = F.col("draw") / (1 - F.col("draw")) * (1 - F.col("inclusion")) / F.col("inclusion")
     ranked = Window.partitionBy("key").orderBy("odds", "doc_id", "size", "row")
     middle = F.col("before") + F.sum("size").over(ranked) - F.col("size") / 2
-    drawn = (placed.filter("band <> edge").withColumn("more", F.col("band") < F.col("edge"))
-             .unionByName(placed.filter("band = edge").withColumn("odds", odds)
-                          .withColumn("more", middle < F.col("wanted")).drop("odds")))
+    drawn = stored(placed.filter("band <> edge").withColumn("more", F.col("band") < F.col("edge"))
+                   .unionByName(placed.filter("band = edge").withColumn("odds", odds)
+                                .withColumn("more", middle < F.col("wanted")).drop("odds")), "drawn-documents")
     copies = F.col("whole") + (F.col("more") != F.coalesce("swapped", F.lit(False))).cast("int")
     return drawn.join(_closing_swaps(drawn), ["key", "row"], "left").withColumn("copies", copies.cast("int")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source",
@@ -114,7 +115,7 @@ def _edge_bands(rows: DataFrame, sources: DataFrame) -> DataFrame:
 def _closing_swaps(drawn: DataFrame) -> DataFrame:
     """For each source the one document that, drawn or dropped instead, brings it nearest to its target."""
     words = F.when(F.col("more"), F.col("size")).otherwise(0)
-    gaps = drawn.groupBy("key").agg((F.max("wanted") - F.sum(words)).alias("gap"))
+    gaps = stored(drawn.groupBy("key").agg((F.max("wanted") - F.sum(words)).alias("gap")), "source-gaps")
     left = F.abs(F.col("gap") - F.when(F.col("more"), -F.col("size")).otherwise(F.col("size")))
     tried = drawn.select("key", "row", "doc_id", "size", "more").join(gaps, "key").filter(left < F.abs("gap"))
     return (tried.groupBy("key").agg(F.min(F.struct(left.alias("left"), "doc_id", "row")).alias("best"))
