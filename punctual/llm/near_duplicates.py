@@ -33,7 +33,7 @@ BANDS, ROWS = 40, 5
 PLACES = BANDS * ROWS
 
 # Shingles of the documents that are held together as one block of a search.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 100_000
 
 # An odd number without pattern in its bits.
 _BASE = 0x9E3779B97F4A7C15
