@@ -7,6 +7,7 @@ Each function takes a session and the folder holding the tables; the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from punctual.operators import lookups
 from punctual.operators import prepare as prep
@@ -41,6 +42,11 @@ NUMERIC_PARSE_REPORT_SQL = with_features("\nUNION ALL\n".join(
 ))
 
 
+# Raw fields that feature rows are made of.
+FEATURE_TEXTS = ["year", "month", "day_of_month", "day_of_week", "unique_carrier", "origin", "dest", "crs_dep_time",
+                 "dep_delay", "cancelled", "distance"]
+
+
 def quarantine_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Set rows that break a rule apart and prepare the clean ones; returns both written tables.
 
@@ -48,8 +54,12 @@ def quarantine_job(spark: SparkSession, tables_dir: str, out_path: str | None =
     feature rows of all clean raw rows.
     """
     path = out_path or store.new_path(spark, "quarantine")
-    bad, clean = quality.validate_and_quarantine(tables(spark, tables_dir).all_departures())
+    # Tagging parses every field of a row; stored, it happens once for both tables.
+    tagged = store.stored(quality.quarantine_reasons(tables(spark, tables_dir).all_departures())
+                          .select("source_file", "line_no", "reasons", *FEATURE_TEXTS), "tagged-rows")
+    bad = tagged.filter(F.size("reasons") > 0).select("source_file", "line_no", "reasons")
     bad.write.mode("overwrite").parquet(f"{path}/quarantined")
+    clean = tagged.filter(F.size("reasons") == 0)
     store.write_feature_table(feature_rows(clean, calendar(spark), lineage=True), f"{path}/features")
     return spark.read.schema(bad.schema).parquet(f"{path}/quarantined"), store.read_feature_table(spark, f"{path}/features")
 
