@@ -15,7 +15,8 @@ from punctual.llm.mixing import mix_sources
 from punctual.llm.near_duplicates import near_duplicates
 from punctual.llm.packing import pack_documents
 from punctual.llm.queries import tokenizer
-from punctual.llm.shared import documents, stored, taken_rows
+from punctual.llm.shared import documents, taken_rows
+from punctual.sources.feature_store import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

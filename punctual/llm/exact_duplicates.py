@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctual.llm.shared import near_key_filter, stored, text_hash, whole_text
+from punctual.llm.shared import near_key_filter, text_hash, whole_text
+from punctual.sources.feature_store import stored
 
 SLOT_BITS = 16
 FILTER = "range long, run_lengths binary, remainders binary, counters binary"
@@ -117,8 +118,9 @@ def exact_duplicates(docs: DataFrame, texts_per_range: int = 500_000) -> DataFra
              .groupBy("fingerprint", "text").count().filter("count > 1")
              .select(F.sha2("text", 256).alias("text_sha256")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")
-    groups = (rows.join(equal, "text_sha256", "left_semi").groupBy("text_sha256")
-              .agg(first, F.count("*").alias("group_size")))
+    # Stored, they take no part in how the rows are dealt, so Spark can split a large group.
+    groups = stored(rows.join(stored(equal, "equal-texts"), "text_sha256", "left_semi").groupBy("text_sha256")
+                    .agg(first, F.count("*").alias("group_size")), "text-groups")
     single = F.isnull("first")
     return rows.join(groups, "text_sha256", "left").select(
         "doc_id", F.when(single, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.llm.shared import SPACES, stored, text_hash, whole_text
+from punctual.llm.shared import SPACES, text_hash, whole_text
+from punctual.sources.feature_store import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctual.llm.components import LINKS, components, joined
-from punctual.llm.shared import near_key_filter, stored, text_hash
+from punctual.llm.shared import near_key_filter, text_hash
+from punctual.sources.feature_store import stored
 
 WORDS = 5
 BANDS, ROWS = 40, 5
@@ -267,7 +268,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     named = rows.join(linked.withColumnRenamed("node", "set_hash"), "set_hash", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_hash")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")
-    smallest = named.filter("component IS NOT NULL").groupBy("component").agg(first)
+    # Stored, it takes no part in how the rows are dealt, so Spark can split a large component.
+    smallest = stored(named.filter("component IS NOT NULL").groupBy("component").agg(first, F.count("*").alias("rows"))
+                      .filter("rows > 1").drop("rows"), "component-names")
     result = named.join(smallest, "component", "left")
     alone = F.isnull("first")
     component = F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id"))

@@ -8,15 +8,15 @@ texts and ids.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm import exact_duplicates, html_text, language_id, mixing, near_duplicates, packing, secrets, token_counts, token_store, vector_search
+from punctual.llm import (exact_duplicates, html_text, language_id, mixing, near_duplicates, packing, secrets, token_counts,
+                          token_store, vector_search)
 from punctual.llm.labelled_pages import labelled_pages
 from punctual.llm.shared import documents
-from punctual.sources.feature_store import storage_root
+from punctual.sources.feature_store import new_path
 
 
 def tokenizer(name: str, folder: str | None = None) -> str:
@@ -68,7 +68,7 @@ def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all documents to a token store, reads it back and returns each one's place and checksum."""
-    path = f"{storage_root(spark)}/punctual/token-store-{uuid.uuid4().hex}"
+    path = new_path(spark, "token-store")
     token_store.write_token_store(documents(spark, tables_dir), tokenizer("word_bpe_49k.json"), path)
     return token_store.read_token_store(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from punctual.llm.shared import stored, whole_text
+from punctual.llm.shared import whole_text
+from punctual.sources.feature_store import stored
 
 
 class Kind(NamedTuple):

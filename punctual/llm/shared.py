@@ -1,29 +1,15 @@
-"""What the corpus operators share: written intermediate tables and tokenizer files."""
+"""What the corpus operators share: the documents, their texts, and ways to pick rows."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.sources.feature_store import storage_root
 
 # White space of the corpus: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"\x20\x09-\x0D"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder under the session's checkpoint directory and read back.
-
-    The written table cuts the lineage: a lost executor costs a file read, not
-    the work before it.  Each call takes a folder of its own.
-    """
-    path = f"{storage_root(df.sparkSession)}/punctual/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
