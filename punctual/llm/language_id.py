@@ -146,8 +146,9 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
 
     ``trust`` is the chance that a declared language, or a country suffix, is
     right.  A document is rejected when no language reaches the probability
-    ``least``, or when its text has no letters; its language is then null.  Null evidence counts as missing, an unknown declared language
-    too; repeated rows are judged each, and no documents give no rows.
+    ``least``, or when its text has no letters; its language is then null.
+    Null evidence counts as missing, an unknown declared language too; repeated
+    rows are judged each, and no documents give no rows.
     """
     model = fit_text_model(docs, text, declared, per_language, languages)
     # The document travels as one value, so that its columns may have any name.
