@@ -2,11 +2,15 @@
 
 The largest inner product is the smallest distance once every vector gets one
 more component that brings all to the same length, so a metric tree serves.
+Next to a much longer vector that component would drown all others, so vectors
+lie in bands of length with a tree for each, and queries are brought to the
+length of the band.
 A tree splits its vectors at the median distance from a vantage point.  A
 search that has found its neighbours within some distance skips a side whose
 least possible distance, by the triangle inequality, is larger.  ``factor``
 relaxes this: above one, sides are skipped sooner and a few neighbours may be
-missed; at one the search is exact.
+missed; at one the search is exact.  Only bands of vectors of about one length
+are searched with a factor above one.
 
 The candidates are dealt to shards of bounded size and the queries to blocks;
 each block meets each shard in one task, and the best of all shards are merged.
@@ -25,6 +29,9 @@ from punctual.sources.feature_store import stored
 
 SHARD, QUERY_BLOCK, LEAF = 8_192, 4_096, 64
 
+# Lengths are about the same when the shorter is at least this share of the longer.
+ALIKE = 0.999
+
 
 class VantagePointTree:
     """A tree over the rows of a float64 matrix."""
@@ -71,13 +78,61 @@ class VantagePointTree:
         return near, rows
 
 
-def _lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
-    missing = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    largest = np.abs(vectors).max(axis=1)
+    return largest * np.linalg.norm(vectors / largest[:, None], axis=1)
+
+
+def _lengthened(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length one at most, with a component more that makes it one."""
+    missing = np.sqrt(np.maximum(1 - (vectors ** 2).sum(axis=1), 0))
     return np.concatenate([vectors, missing[:, None]], axis=1)
 
 
+def _length_bands(lengths: np.ndarray, least: int = LEAF) -> list[tuple[np.ndarray, bool]]:
+    """Rows in bands of length, longest first, and whether a band's lengths are about the same.
+
+    More than ``least`` rows of about one length are a band; of the others,
+    those are together whose lengths differ by less than a factor of two.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    falling = lengths[order]
+    ends = np.searchsorted(-falling, -ALIKE * falling, side="right")
+    bands, others, at = [], [], 0
+    while at < len(order):
+        if ends[at] - at > least:
+            bands.append((order[at:ends[at]], True))
+            at = ends[at]
+        else:
+            others.append(at)
+            at += 1
+    halvings = np.floor(np.log2(falling[0]) - np.log2(falling[others]))
+    bands += [(order[others][halvings == h], False) for h in np.unique(halvings)]
+    return sorted(bands, key=lambda band: -lengths[band[0][0]])
+
+
+def _nearest_rows(points: np.ndarray, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
+    """Rows of the ``k`` points found with the largest inner product for each query, largest first; missing ones are -1."""
+    lengths = _lengths(points)
+    asked = np.concatenate([queries / _lengths(queries)[:, None], np.zeros((len(queries), 1))], axis=1)
+    products, rows = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1)
+    for band, alike in _length_bands(lengths):
+        longest = lengths[band[0]]
+        # No inner product with a query of length one exceeds the vector's length.
+        asking = np.flatnonzero(products[:, -1] <= longest * (1 + 1e-9))
+        if not len(asking):
+            break
+        tree = VantagePointTree(_lengthened(points[band] / longest))
+        near, found = tree.search(asked[asking], k, factor if alike else min(factor, 1.0))
+        every = np.concatenate([products[asking], longest * (1 - near ** 2 / 2)], axis=1)
+        names = np.concatenate([rows[asking], np.where(found < 0, -1, band[found])], axis=1)
+        best = np.argsort(-every, axis=1, kind="stable")[:, :k]
+        products[asking], rows[asking] = np.take_along_axis(every, best, 1), np.take_along_axis(names, best, 1)
+    return rows
+
+
 def _search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
-                  factor: float, longest: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                  factor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query_id, vec_id, score) of the k nearest in one shard, the query's own id left out."""
     # Of equal vectors the k + 1 smallest ids are enough: one may be the query, and ties go to smaller ids.
     order = np.argsort(ids, kind="stable")
@@ -86,11 +141,8 @@ def _search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     by_group = np.argsort(group, kind="stable")
     starts = np.searchsorted(group[by_group], np.arange(len(distinct) + 1))
 
-    tree = VantagePointTree(_lengthened(distinct, longest))
-    asked = np.concatenate([queries, np.zeros((len(queries), 1))], axis=1)
-    _, rows = tree.search(asked, k + 1, factor)
     found = []
-    for query_id, query, near in zip(query_ids, queries, rows):
+    for query_id, query, near in zip(query_ids, queries, _nearest_rows(distinct, queries, k + 1, factor)):
         near = near[near >= 0]
         scores = (distinct[near] * query).sum(axis=1)
         members = [by_group[starts[g]:min(starts[g + 1], starts[g] + k + 1)] for g in near]
@@ -120,8 +172,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, fact
 
     vectors, queries = stored(usable(vectors), "search-vectors"), stored(usable(queries), "search-queries")
     shards, blocks = (max(1, -(-table.count() // size)) for table, size in ((vectors, SHARD), (queries, QUERY_BLOCK)))
-    squares = F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x)
-    longest = float(np.sqrt(vectors.agg(F.max(squares)).first()[0] or 0.0))
     own = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     held = vectors.select("length", own(shards).alias("shard"), every(blocks).alias("block"), "vec_id", "embedding")
@@ -136,7 +186,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, fact
         if not candidates.num_rows or not asking.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         found = _search_shard(candidates["vec_id"].to_numpy(), matrix(candidates), asking["vec_id"].to_numpy(),
-                              matrix(asking), k, factor, longest)
+                              matrix(asking), k, factor)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
     found = held.groupBy(*place).cogroup(asked.groupBy(*place)).applyInArrow(search, "query_id long, vec_id long, score double")

@@ -191,6 +191,20 @@ def test_relaxed_search_keeps_nine_of_ten():
     assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(exact, relaxed)]) >= 0.9
 
 
+@pytest.mark.parametrize("lengths", ["one long", "one tiny", "varied"])
+def test_relaxed_search_of_unequal_lengths(spark, lengths):
+    draw = np.random.default_rng(7)
+    points = draw.normal(size=(40, 32)).repeat(50, axis=0) + draw.normal(size=(2000, 32)) * 0.7
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points *= draw.lognormal(sigma=0.7, size=(2000, 1)) if lengths == "varied" else 1
+    points[77] *= {"one long": 1e4, "one tiny": 1e-4}.get(lengths, 1)
+    points = points.astype(np.float32)
+    table = vectors(spark, [(i, p.tolist()) for i, p in enumerate(points)])
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, table.filter("vec_id % 20 = 17"), factor=1.3).collect()}
+    wanted = {(i, j) for i in range(17, 2000, 20) for j in nearest_by_hand(np.arange(2000), points.astype(float), i, 20)}
+    assert len(found & wanted) >= 0.95 * len(wanted)
+
+
 def test_search_leaves_out_unusable_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, None), (4, [0.0, 0.0]), (5, [1.0, None]), (6, [float("nan"), 1.0]),
             (7, [float("inf"), 1.0]), (None, [1.0, 1.0]), (8, [2.0]), (9, [])]
