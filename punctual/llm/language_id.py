@@ -9,6 +9,10 @@ the whole corpus, so a host with few documents leans on its suffix.
 The text model is a naive Bayes classifier over hashed sequences of four
 bytes, fitted on a bounded sample of documents with a declared language.  All
 counts behind the priors cover the whole corpus.
+
+The languages share out the probability among themselves, so a text in none of
+them would still be given to one.  It is told by its sequences, which are rare
+in all of the languages.
 """
 
 from __future__ import annotations
@@ -52,10 +56,11 @@ def _stretches(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
 
 def fit_text_model(docs: DataFrame, text: str = "text", declared: str = "lang", per_language: int = 1_500,
                    languages: tuple[str, ...] = LANGUAGES) -> np.ndarray:
-    """Log probability of each slot in each language, from about ``per_language`` declared documents of each.
+    """Log probability of each slot in each language, and how much it speaks for none of them, as the last row.
 
-    The sample is drawn by a hash of the text, so it does not depend on how
-    the table is laid out.  A language without documents gets an even
+    The model is fitted on about ``per_language`` declared documents of each
+    language.  The sample is drawn by a hash of the text, so it does not depend
+    on how the table is laid out.  A language without documents gets an even
     distribution.
     """
     labelled = (docs.select(F.lower(F.substring(declared, 1, 2)).alias("language"), F.col(text).cast("string").alias("text"))
@@ -79,11 +84,31 @@ def fit_text_model(docs: DataFrame, text: str = "text", declared: str = "lang",
                .mapInArrow(count, "language long, slot long, n long").groupBy("language", "slot").agg(F.sum("n").alias("n")).toArrow())
     totals = np.full((len(languages), SLOTS), 0.5)
     totals[counted["language"].to_numpy(), counted["slot"].to_numpy()] += counted["n"].to_numpy()
-    return np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32)
+    model = np.log(totals / totals.sum(axis=1, keepdims=True))
+    return np.concatenate([model, [_strangeness(totals, model)]]).astype(np.float32)
+
+
+def _strangeness(totals: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """Log odds of each slot for a text in none of the languages.
+
+    A text is strange when its sequences, each taken in the language that has
+    it most, are on average nearer to sequences drawn at random than to those
+    of the sample.  A sequence of the sample is judged by the others, as new
+    texts are.  Where a small sample hardly tells the two apart, a text has to
+    be rarer still.
+    """
+    seen = totals - 0.5
+    known = seen.any(axis=1)
+    if not known.any():
+        return np.zeros(totals.shape[1])
+    familiar = model[known].max(axis=0)
+    others = np.log(np.maximum(totals - 1, 0.5) / totals.sum(axis=1, keepdims=True))
+    usual = (seen * others).sum() / seen.sum()
+    return usual - max((usual - familiar.mean()) / 2, 1.0) - familiar
 
 
 def text_evidence(model: np.ndarray, text: str = "text") -> Column:
-    """Log likelihood of the whole text in each language, and the number of sequences it has, as one array.
+    """The model's rows summed over the whole text, and the number of sequences it has, as one array.
 
     Neighbouring sequences say much the same, so each counts for a quarter.
     """
@@ -119,8 +144,8 @@ def host_priors(evidence: DataFrame, languages: tuple[str, ...] = LANGUAGES, wei
     """(host, prior): the share of each language among the host's documents, hierarchically smoothed.
 
     ``evidence`` has (host, suffix, likelihoods).  A document counts for the
-    language its text speaks for most; one without letters for none.  A level
-    counts as ``weight`` documents in the level below it.
+    language its text speaks for most; one without letters or likelihoods for
+    none.  A level counts as ``weight`` documents in the level below it.
     """
     best = F.array_position(F.slice("likelihoods", 1, len(languages)), F.array_max(F.slice("likelihoods", 1, len(languages))))
     counts = [F.count_if((best == i + 1) & (F.element_at("likelihoods", -1) > 0)).alias(f"n{i}") for i in range(len(languages))]
@@ -141,11 +166,12 @@ def host_priors(evidence: DataFrame, languages: tuple[str, ...] = LANGUAGES, wei
 
 def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lang", address: str = "source",
                        languages: tuple[str, ...] = LANGUAGES, trust: float = 0.9, least: float = 0.5,
-                       per_language: int = 1_500) -> DataFrame:
+                       per_language: int = 1_500, foreign: float = 1e-3) -> DataFrame:
     """``docs`` with language, probability and accepted; columns of these names are replaced.
 
     ``trust`` is the chance that a declared language, or a country suffix, is
-    right.  A document is rejected when no language reaches the probability
+    right, and ``foreign`` that of a text in none of the languages before it is
+    read.  A document is rejected when no language reaches the probability
     ``least``, or when its text has no letters; its language is then null.
     Null evidence counts as missing, an unknown declared language too; repeated
     rows are judged each, and no documents give no rows.
@@ -154,7 +180,10 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
     # The document travels as one value, so that its columns may have any name.
     judged = docs.select(F.struct(*docs.columns).alias("document"), text_evidence(model, text).alias("likelihoods"),
                          host_of(address).alias("host"))
-    facts = stored(judged.select("host", suffix_of("host").alias("suffix"), "likelihoods"), "language-evidence")
+    # Odds of the text being in none of the languages.
+    strange = F.exp(F.element_at("likelihoods", len(languages) + 1)) * (foreign / (1 - foreign))
+    facts = stored(judged.select("host", suffix_of("host").alias("suffix"), F.when(strange < 1, F.col("likelihoods")).alias("likelihoods")),
+                   "language-evidence")
     priors = stored(host_priors(facts, languages), "host-priors")
 
     said = F.lower(F.substring(F.col("document")[declared].cast("string"), 1, 2))
@@ -170,7 +199,7 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
     best = F.element_at(F.array(*map(F.lit, languages)), F.array_position("logs", F.array_max("logs")).cast("int"))
     has_letters = F.coalesce(F.col("document")[text].cast("string").rlike(r"\p{L}"), F.lit(False))
     fused = (judged.join(priors, "host", "left").withColumn("logs", logs)
-             .withColumn("probability", 1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
+             .withColumn("probability", 1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b) / (1 + strange))
              .withColumn("accepted", has_letters & (F.col("probability") >= least)))
     own = [F.col("document")[c].alias(c) for c in docs.columns if c not in ("language", "probability", "accepted")]
     return fused.select(*own, F.when(F.col("accepted"), best).alias("language"), "probability", "accepted")

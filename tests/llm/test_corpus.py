@@ -114,6 +114,20 @@ def test_language_of_held_out_documents(spark):
     assert sum(right) >= 0.98 * len(rows) and all(r["accepted"] for r in found.values())
 
 
+def test_texts_in_other_languages_are_rejected(spark):
+    rows = [(i, speech(k, i), k, "s1") for i, k in enumerate([*LETTERS] * 300)]
+    draw = random.Random(3)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрсту", "aąbcćdeęiklłmńosśwyzż", "今朝市場行新鮮野菜買雨降", "äaikltnsöeuyvm"]
+    others = [" ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(60)) for letters in alphabets * 10]
+    others.append("Сегодня утром мы пошли на рынок и купили свежие овощи, хлеб и молоко. Потом пошёл дождь.")
+    others.append("Dzisiaj rano poszliśmy na targ i kupiliśmy świeże warzywa, chleb oraz mleko. Potem padał deszcz.")
+    # A few are declared wrongly.
+    rows += [(-1 - i, text, None if i % 11 else "en", "s1") for i, text in enumerate(others)]
+    found = language_id.identify_languages(documents(spark, rows)).select("doc_id", "language", "accepted").collect()
+    assert {r["doc_id"] >= 0 for r in found if r["accepted"]} == {True}
+    assert sum(r["accepted"] for r in found) == 1200 and {r["language"] for r in found if not r["accepted"]} == {None}
+
+
 def test_host_priors_lean_on_their_suffix(spark):
     likelihoods = lambda best: [0.0 if i == best else -5.0 for i in range(4)] + [9.0]
     rows = [("big.de", "de", likelihoods(0))] * 200 + [("new.de", "de", likelihoods(1))] + [("big.com", "com", likelihoods(1))] * 200
