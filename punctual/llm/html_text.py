@@ -21,12 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-# Tags that start and end a block of text, those without an end tag, and those whose content is no text.
+# Tags that start and end a block of text, and those without an end tag.
 BLOCK_TAGS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol option p pre section
     select summary table tbody td tfoot th thead tr ul""".split())
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = "script|style|title|template|noscript|svg|math|iframe|object|canvas|audio|video"
+
+# Tags whose content is no text.  The first kind holds no tags and, unclosed, runs to the end of the page, as in
+# browsers; an unclosed tag of the second kind hides nothing.
+_RAW = "script|style|title|iframe"
+_HIDDEN = "template|noscript|svg|object|canvas|audio|video|annotation|annotation-xml"
 
 # Tags that say what they hold.
 _MEANINGFUL = frozenset("article aside footer form header main nav".split())
@@ -35,8 +39,10 @@ _MEANINGFUL = frozenset("article aside footer form header main nav".split())
 _ENDED_BY = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)), "tr": ("tr", ("table",)),
              "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table")), "option": ("option", ("select",))}
 
-_MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)
-    |<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))""", re.I | re.S | re.X)
+_SKIPPED = rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z)"""
+_MARKUP = re.compile(rf"{_SKIPPED}|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})", re.I | re.S)
+_HIDDEN_TAG = re.compile(rf"{_SKIPPED}|<(/?)({_HIDDEN})(?=[\s/>])(?:{_ATTRIBUTES})", re.I | re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
@@ -57,6 +63,22 @@ def _element(tag: str, attributes: str) -> str:
     return " ".join([tag, *sorted(words)])
 
 
+def _hidden_elements(page: str) -> dict[int, int]:
+    """Start and end of each closed element whose content is no text."""
+    opened: dict[str, list[int]] = {}
+    ends = {}
+    for found in _HIDDEN_TAG.finditer(page):
+        if not found[3]:
+            continue
+        starts = opened.setdefault(found[3].lower(), [])
+        if not found[2]:
+            if not found[0].endswith("/>"):
+                starts.append(found.start())
+        elif starts:
+            ends[starts.pop()] = found.end()
+    return ends
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, character references decoded and white space turned into one space."""
     blocks: list[Block] = []
@@ -80,13 +102,14 @@ def leaf_blocks(page: str) -> list[Block]:
             if stack[i][0] in within:
                 return
 
-    for found in _MARKUP.finditer(page):
+    hidden = _hidden_elements(page)
+    while found := _MARKUP.search(page, at):
         if found.start() > at:
             parts.append(text := page[at:found.start()])
             if any(tag == "a" for tag, _ in stack):
                 linked += len(text)
-        at = found.end()
-        if not found[3]:
+        at = hidden.get(found.start(), found.end())
+        if found.start() in hidden or not found[3]:
             continue
         tag = found[3].lower()
         if tag in BLOCK_TAGS:

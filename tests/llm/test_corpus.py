@@ -160,6 +160,18 @@ def test_main_text_of_held_out_pages(field):
     assert right / total > 0.98
 
 
+@pytest.mark.parametrize("markup, text", [
+    ("<svg-icon name=x></svg-icon>", ""), ("<video-player src=a></video-player>", ""), ("<title-bar>new</title-bar>", "new"),
+    ("<video src=a>", ""), ("<object data=a><canvas>", ""), ("<audio src=a> or <audio src=b>no sound</audio>", "or"),
+    ("<svg><title>no</title><svg></svg><text>no</text></svg>", ""), ("<video><!-- </video> -->no</video>", ""), ("<SVG/>", ""),
+    ("<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation encoding=tex>no</annotation></math>", "x=1"),
+    ("<script>'<p>no</p>'</script >", ""), ("<template><p>no</p></template>", "")])
+def test_only_hidden_elements_are_left_out(markup, text):
+    blocks = [b.text for b in leaf_blocks(f"<p>One {markup} two</p><p>Three</p>")]
+    assert blocks == [" ".join(f"One {text} two".split()), "Three"]
+    assert [b.text for b in leaf_blocks("<p>One</p><script>no <p>no</p>")] == ["One"]
+
+
 def test_main_text_of_a_page(spark, field):
     page = """<!DOCTYPE html><html><head><title>Shop</title><style>p{}</style><script>if (a < b) "</p>"</script></head><body>
       <div class="cookie-banner"><p>We use cookies. Accept all of them?</p></div>
