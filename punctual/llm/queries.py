@@ -8,12 +8,13 @@ texts and ids.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctual.llm import (exact_duplicates, html_text, language_id, mixing, near_duplicates, packing, secrets, token_counts,
-                          token_store, vector_search)
+from punctual.llm import (alignment, exact_duplicates, fingerprints, html_text, language_id, manifest, mixing, near_duplicates,
+                          packing, secrets, token_counts, token_store, vector_search)
 from punctual.llm.labelled_pages import labelled_pages
 from punctual.llm.shared import documents
 from punctual.sources.feature_store import new_path
@@ -89,3 +90,30 @@ def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document, and whether it exceeds a context of 1,024 tokens."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     return token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json"), limit=1024).drop("text")
+
+
+def verify_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest of all documents, and whether a received copy of each fits it.
+
+    The copies stand for a faulty transfer that made a third of the texts lower case.
+    """
+    faulty = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    copy = F.when(faulty, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    found = manifest.build_manifest(documents(spark, tables_dir), received=manifest.leaf_hash(copy))
+    siblings = F.array_join(F.transform("witness", lambda step: F.concat(step["before"], step["after"])), "")
+    checked = found.withColumn("folded_root", manifest.folded("received"))
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def align_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are in the corpus."""
+    found = alignment.align_tokens(documents(spark, tables_dir), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"),
+                                   hashed=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def group_similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the component of similar ones it belongs to."""
+    return fingerprints.fingerprint_groups(documents(spark, tables_dir)).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
