@@ -35,6 +35,9 @@ from punctual.sources.feature_store import stored
 # Bytes of text whose documents are worked on together; a longer text makes a pack of its own.
 PACK_BYTES = 8_000_000
 
+# Distinct parts encoded as one text.
+_TOGETHER = 500
+
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _DOCUMENT = {"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups": pa.string()}
 
@@ -105,22 +108,33 @@ class Tokenizers:
         self.a.no_padding()
         self.b = SentencePieceProcessor(model_proto=model)
         byte_of = {chr(b): b for b in range(256)} | {char: b for b, char in byte_alphabet().items()}
-        self.a_bytes = {i: bytes(map(byte_of.__getitem__, t)) if all(c in byte_of for c in t) else t.encode()
-                        for t, i in self.a.get_vocab().items()}
+        self.a_bytes = [bytes(byte_of.get(c, 0) for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
 
-    def encode(self, parts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids of each part by A and by B; both empty where the ids' bytes are not those of the part.
-
-        Every part starts with a space, which B adds by itself.
-        """
-        by_a = self.a.encode_batch_fast(parts, add_special_tokens=False)
-        by_b = self.b.encode([p[1:] for p in parts], num_threads=1)
-        for part, a, b in zip(parts, by_a, by_b):
-            a, whole = a.ids, part.encode()
-            same = b"".join([self.a_bytes[i] for i in a]) == whole == b"".join([self.b_bytes[i] for i in b])
-            yield (a, b) if same else ([], [])
+        self.lengths = [np.array([len(of[i]) for i in range(len(of))], np.int64) for of in (self.a_bytes, self.b_bytes)]
+
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids by A, ids by B, and the bytes of each part with its leading space; 0 and no ids if a tokenizer changes it."""
+        ids, sizes, waiting = ([], []), [], [parts[i:i + _TOGETHER] for i in range(0, len(parts), _TOGETHER)][::-1]
+        while waiting:
+            some = waiting.pop()
+            text = " ".join(some)
+            # Parts that the cut gives back are encoded as one text, others on their own.
+            if len(some) == 1 or _CUT.split(text) == some:
+                # B adds the leading space by itself.
+                found = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text)
+                whole = b" " + text.encode()
+                if all(b"".join(map(of.__getitem__, f)) == whole for of, f in zip((self.a_bytes, self.b_bytes), found)):
+                    ids[0].extend(found[0])
+                    ids[1].extend(found[1])
+                    sizes += [1 + len(p.encode()) for p in some]
+                    continue
+                if len(some) == 1:
+                    sizes.append(0)
+                    continue
+            waiting += [some[len(some) // 2:], some[:len(some) // 2]]
+        return np.array(ids[0], np.int64), np.array(ids[1], np.int64), np.array(sizes, np.int64)
 
 
 @functools.lru_cache(maxsize=1)
@@ -145,20 +159,19 @@ class _Pack:
 
     def aligned(self, tokenizers: Tokenizers, hashed: bool) -> tuple[dict[str, pa.Array], np.ndarray, tuple[np.ndarray, ...]]:
         """The documents' columns, the distinct linked id pairs, and (document, pair, times linked) for each document."""
-        ids = list(tokenizers.encode([" " + p for p in self.numbers]))
-        a_many, b_many = (np.array([len(part[side]) for part in ids], np.int64) for side in (0, 1))
-        a_ids, b_ids = (np.array([i for part in ids for i in part[side]], np.int64) for side in (0, 1))
-        lengths = [len(tokenizers.a_bytes[i]) for i in a_ids.tolist()], [len(tokenizers.b_bytes[i]) for i in b_ids.tolist()]
-        a_groups, b_groups = token_groups(*(np.array(n, np.int64) for n in lengths))
-        part_of_a = np.repeat(np.arange(len(ids)), a_many)
+        a_ids, b_ids, sizes = tokenizers.encode(list(self.numbers))
+        lengths = [of[ids] for of, ids in zip(tokenizers.lengths, (a_ids, b_ids))]
+        a_many, b_many = (np.diff(np.searchsorted(np.cumsum(n), np.cumsum(sizes), "right"), prepend=0) for n in lengths)
+        a_groups, b_groups = token_groups(*lengths)
+        part_of_a = np.repeat(np.arange(len(sizes)), a_many)
         count = int(a_groups[-1]) + 1 if len(a_groups) else 0
         part_of_group = np.empty(count, np.int64)
         part_of_group[a_groups] = part_of_a
-        written = _written(ids_text=(a_ids, b_ids), groups=(a_groups, b_groups), part_of_group=part_of_group, parts=len(ids))
+        written = _written(ids=(a_ids, b_ids), groups=(a_groups, b_groups), part_of_group=part_of_group, parts=len(sizes))
 
         linked_a, linked_b = group_links(a_groups, b_groups)
         pairs, pair = np.unique(a_ids[linked_a] << 32 | b_ids[linked_b], return_inverse=True)
-        part_links = np.bincount(part_of_a[linked_a], minlength=len(ids))
+        part_links = np.bincount(part_of_a[linked_a], minlength=len(sizes))
         link_starts = np.concatenate([[0], np.cumsum(part_links)])
 
         # A document with a part that does not come back has no tokens at all.
@@ -169,12 +182,12 @@ class _Pack:
         if hashed:
             texts = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts]
         columns = dict(zip(_DOCUMENT, [pa.array(self.doc_ids, pa.int64()), of_each(a_many), of_each(b_many),
-                                       of_each(np.bincount(part_of_group, minlength=len(ids))), of_each(part_links), pa.array(texts)]))
+                                       of_each(np.bincount(part_of_group, minlength=len(sizes))), of_each(part_links), pa.array(texts)]))
 
         # Each document's distinct parts and how often it has them, then the same for pairs.
         owner = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
-        keys, times = np.unique(owner * len(ids) + np.concatenate([*documents, np.empty(0, np.int64)]), return_counts=True)
-        owner, part = keys // max(len(ids), 1), keys % max(len(ids), 1)
+        keys, times = np.unique(owner * len(sizes) + np.concatenate([*documents, np.empty(0, np.int64)]), return_counts=True)
+        owner, part = keys // max(len(sizes), 1), keys % max(len(sizes), 1)
         many = part_links[part]
         at = np.arange(many.sum()) + np.repeat(link_starts[part] - (np.cumsum(many) - many), many)
         keys, back = np.unique(np.repeat(owner, many) * max(len(pairs), 1) + pair[at], return_inverse=True)
@@ -182,12 +195,13 @@ class _Pack:
         return columns, pairs, (keys // max(len(pairs), 1), keys % max(len(pairs), 1), times)
 
 
-def _written(ids_text: tuple, groups: tuple, part_of_group: np.ndarray, parts: int) -> list[str]:
+def _written(ids: tuple, groups: tuple, part_of_group: np.ndarray, parts: int) -> list[str]:
     """The groups of each part as text: A's ids, a bar, B's ids; groups are joined by semicolons."""
     sides = []
-    for ids, group in zip(ids_text, groups):
+    for own, group in zip(ids, groups):
         ends = np.searchsorted(group, np.arange(len(part_of_group)), "right").tolist()
-        text = list(map(str, ids.tolist()))
+        names = list(map(str, range(own.max(initial=0) + 1)))
+        text = [names[i] for i in own.tolist()]
         sides.append([",".join(text[start:end]) for start, end in zip([0, *ends], ends)])
     joined = [f"{a}|{b}" for a, b in zip(*sides)]
     ends = np.searchsorted(part_of_group, np.arange(parts), "right").tolist()
