@@ -21,6 +21,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -33,13 +34,13 @@ from punctual.llm.pieces import byte_alphabet, read_tokenizer
 from punctual.sources.feature_store import stored
 
 # Bytes of text whose documents are worked on together; a longer text makes a pack of its own.
-PACK_BYTES = 8_000_000
+PACK_BYTES = 5_000_000
 
 # Distinct parts encoded as one text.
 _TOGETHER = 500
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_DOCUMENT = {"doc_id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups": pa.string()}
+_DOCUMENT = dict.fromkeys(["doc_id", "n_a", "n_b", "n_groups", "n_links"], pa.int64()) | {"groups": pa.string()}
 
 
 class Incidence(NamedTuple):
@@ -146,7 +147,7 @@ class _Pack:
     """Documents whose distinct parts are aligned together."""
 
     def __init__(self):
-        self.numbers: dict[str, int] = defaultdict(lambda: len(self.numbers))
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
         self.doc_ids: list[int | None] = []
         self.documents: list[np.ndarray] = []
         self.size = 0
@@ -164,8 +165,7 @@ class _Pack:
         a_many, b_many = (np.diff(np.searchsorted(np.cumsum(n), np.cumsum(sizes), "right"), prepend=0) for n in lengths)
         a_groups, b_groups = token_groups(*lengths)
         part_of_a = np.repeat(np.arange(len(sizes)), a_many)
-        count = int(a_groups[-1]) + 1 if len(a_groups) else 0
-        part_of_group = np.empty(count, np.int64)
+        part_of_group = np.empty(int(a_groups[-1]) + 1 if len(a_groups) else 0, np.int64)
         part_of_group[a_groups] = part_of_a
         written = _written(ids=(a_ids, b_ids), groups=(a_groups, b_groups), part_of_group=part_of_group, parts=len(sizes))
 

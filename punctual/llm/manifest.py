@@ -83,22 +83,13 @@ class GrowingTree:
         return self.open[level][0][0]
 
 
-def _grown(block: pa.Table, levels: int) -> pa.Table:
-    """A block's rows with their witnesses within it and its root."""
-    block = block.sort_by("position")
+def _grown(block: pa.Table, levels: int) -> tuple[GrowingTree, str]:
+    """The tree over a block's rows, which are sorted by position, and its root."""
     tree = GrowingTree()
     for digest in block["digest"].to_pylist():
         tree.append(digest)
     # A block that is only part of a tree ends at the level where the others do.
-    root = tree.finish(levels if block["leaves"][0].as_py() > WIDTH ** levels else None)
-    ends, steps = [0], []
-    for witness in tree.witnesses:
-        steps += witness
-        ends.append(len(steps))
-    sides = [pa.array([getattr(s, side) for s in steps], pa.string()) for side in ("before", "after")]
-    witness = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(sides, names=["before", "after"]))
-    return (block.select(["tree", "position", "digest", "leaves"]).append_column("witness", witness)
-            .append_column("root", pa.array([root] * len(block))))
+    return tree, tree.finish(levels if block["leaves"][0].as_py() > WIDTH ** levels else None)
 
 
 def positioned(nodes: DataFrame, *order: str) -> DataFrame:
@@ -117,26 +108,53 @@ def positioned(nodes: DataFrame, *order: str) -> DataFrame:
     return rows.join(runs, ["tree", "part"]).withColumn("position", F.col("at") + F.col("shift")).drop("at", "part", "shift")
 
 
-def witnesses(nodes: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """(tree, position, witness, root) for nodes with tree, position, leaves and digest.
+def _tiers(nodes: DataFrame, levels: int) -> list[DataFrame]:
+    """``nodes``, the roots of their blocks, the roots of those, and so on until each tree has a single node."""
+    size, tiers = WIDTH ** levels, [nodes]
 
-    Blocks of ``levels`` levels grow side by side; their roots are the nodes of
-    the trees above.
+    def root(key: tuple, block: pa.Table) -> pa.Table:
+        tree, number = key
+        leaves = -(-block["leaves"][0].as_py() // size)
+        return pa.table({"tree": [tree.as_py()], "position": [number.as_py()], "leaves": [leaves],
+                         "digest": [_grown(block.sort_by("position"), levels)[1]]})
+
+    while len(tiers) == 1 or not tiers[-1].filter("leaves > 1").isEmpty():
+        narrow = tiers[-1].select("tree", "position", "leaves", "digest", F.expr(f"position div {size}").alias("block"))
+        tiers.append(stored(narrow.groupBy("tree", "block").applyInArrow(
+            root, "tree string, position long, leaves long, digest string"), "block-roots"))
+    return tiers
+
+
+def _witnessed(tiers: list[DataFrame], above: DataFrame, levels: int) -> DataFrame:
+    """The first tier's rows with their whole witness, and subroot and root.
+
+    ``above`` has (tree, position, onward, subroot, root) for the last tier: how
+    its nodes' witnesses go on.  From there each tier hands its witnesses down.
     """
-    size = WIDTH ** levels
-    block = F.expr(f"position div {size}")
-    blocks = stored(nodes.select("tree", "position", "leaves", "digest", block.alias("block")).groupBy("tree", "block").applyInArrow(
-        lambda rows: _grown(rows, levels),
-        f"tree string, position long, digest string, leaves long, witness {_WITNESS}, root string"), "witnesses")
-    parts = blocks.filter(F.col("leaves") > size).select(
-        "tree", block.alias("position"), F.expr(f"(leaves + {size - 1}) div {size}").alias("leaves"), F.col("root").alias("digest")).distinct()
-    if parts.isEmpty():
-        return blocks.select("tree", "position", "witness", "root")
-    above = witnesses(parts, levels).select(
-        "tree", F.col("position").alias("block"), F.col("witness").alias("onward"), F.col("root").alias("top"))
-    return (blocks.withColumn("block", block).join(above, ["tree", "block"], "left")
-            .select("tree", "position", F.concat("witness", F.coalesce("onward", F.array().cast(_WITNESS))).alias("witness"),
-                    F.coalesce("top", "root").alias("root")))
+    def extended(block: pa.Table, above: pa.Table) -> pa.Table:
+        block = block.sort_by("position")
+        tree, _ = _grown(block, levels)
+        onward = above["onward"][0].as_py()
+        steps = [(s.before, s.after) for witness in tree.witnesses for s in witness]
+        further = [(s["before"], s["after"]) for s in onward]
+        depth, ends, every = len(tree.witnesses[0]), [0], []
+        for i in range(len(block)):
+            every += steps[i * depth:(i + 1) * depth] + further
+            ends.append(len(every))
+        sides = pa.StructArray.from_arrays([pa.array([s[i] for s in every], pa.string()) for i in (0, 1)], names=["before", "after"])
+        block = block.drop(["block"]).append_column("witness", pa.ListArray.from_arrays(pa.array(ends, pa.int32()), sides))
+        for name in ("subroot", "root"):
+            block = block.append_column(name, pa.array(above[name].to_pylist() * len(block), pa.string()))
+        return block
+
+    for nodes in reversed(tiers[:-1]):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema)
+        above = above.select(F.col("tree").alias("of"), F.col("position").alias("number"), "onward", "subroot", "root")
+        found = (nodes.withColumn("block", F.expr(f"position div {WIDTH ** levels}")).groupBy("tree", "block")
+                 .cogroup(above.groupBy("of", "number")).applyInArrow(
+                     extended, f"{columns}, witness {_WITNESS}, subroot string, root string"))
+        above = found.withColumnRenamed("witness", "onward")
+    return above.withColumnRenamed("onward", "witness")
 
 
 def leaf_hash(text: str | Column = "text") -> Column:
@@ -167,12 +185,13 @@ def build_manifest(docs: DataFrame, received: Column | None = None, levels: int
     tree = F.coalesce(F.concat(F.lit(":"), F.col("lang")), F.lit("-"))
     leaves = positioned(docs.select("doc_id", "lang", tree.alias("tree"), leaf_hash().alias("digest"),
                                     (leaf_hash() if received is None else received).alias("received")), "doc_id", "digest")
-    leaves = stored(leaves, "leaves")
-    within = witnesses(leaves, levels)
-    languages = stored(positioned(within.select("tree", F.col("root").alias("digest")).distinct()
-                                  .select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), "name"), "language-roots")
-    above = languages.join(witnesses(languages, levels).drop("tree"), "position").select(
-        F.col("name").alias("tree"), F.col("digest").alias("subroot"), F.col("witness").alias("onward"), F.col("root").alias("top"))
-    return leaves.join(within, ["tree", "position"]).join(above, "tree").select(
-        "doc_id", "lang", F.col("digest").alias("leaf"), *([] if received is None else ["received"]),
-        F.concat("witness", "onward").alias("witness"), "subroot", F.col("top").alias("root"))
+    tiers = _tiers(leaves, levels)
+    names = positioned(tiers[-1].select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest"), "name")
+    above = _tiers(names, levels)
+    none = F.array().cast(_WITNESS).alias("onward")
+    top = above[-1].select("tree", "position", none, F.col("digest").alias("subroot"), F.col("digest").alias("root"))
+    languages = _witnessed(above, top, levels).select(
+        F.col("name").alias("tree"), F.lit(0).cast("long").alias("position"), F.col("witness").alias("onward"),
+        F.col("digest").alias("subroot"), "root")
+    return _witnessed(tiers, stored(languages, "language-roots"), levels).select(
+        "doc_id", "lang", F.col("digest").alias("leaf"), *([] if received is None else ["received"]), "witness", "subroot", "root")
