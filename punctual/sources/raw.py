@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctual.schema import RAW_COLUMNS, RAW_SCHEMA, RAW_SOURCE_COLUMNS, TYPED_COLUMNS
+from punctual.sources.csv_records import csv_records
 
 # Lines per block when locating the n-th row of a file-ordered table.
 DEFAULT_BLOCK_LINES = 100_000
@@ -24,43 +25,25 @@ def read_departures(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
-def read_departures_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = True) -> DataFrame:
+def read_departures_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read delivered CSV files (header line, 29 fields and an empty last one) as raw text rows.
 
-    A bare empty field is null; fields may be quoted, with quotes doubled.
-    Missing fields are null, surplus ones are ignored.  ``source_file`` (and
-    ``table``) come from the folders ``source_file=<name>`` above the file where
-    there are any, else from the last two parts of its path.  ``line_no`` counts
-    a file's records, the header being line 1.
-
-    With ``multi_line`` a field may hold line breaks, and each file is read by
-    one task; without, large files are read in blocks side by side.
+    A bare empty field is null; fields may be quoted, with quotes doubled, and
+    may hold line breaks.  Missing fields are null, surplus ones are ignored.
+    ``source_file`` (and ``table``) come from the folders ``source_file=<name>``
+    above the file where there are any, else from the last two parts of its
+    path.  ``line_no`` counts a file's records, the header being line 1.  Large
+    files are read by several tasks.
     """
-    csv_schema = RAW_SCHEMA[: len(RAW_SOURCE_COLUMNS) + 1]
+    records = csv_records(spark, paths).filter("line_no > 1")
+    if "source_file" not in records.columns:
+        records = records.withColumn("source_file", F.regexp_extract("file", r"([^/]+/[^/]+)$", 1))
     # A null value that no text has: else a quoted empty text would count as null, too.
-    rows = (
-        spark.read.schema(csv_schema)
-        .options(header=True, mode="PERMISSIVE", nullValue="\0", quote='"', escape='"', lineSep="\n", multiLine=multi_line)
-        .csv(paths)
-    )
-    if "source_file" not in rows.columns:
-        rows = rows.withColumn("source_file", F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1))
-    numbered = _with_line_numbers(rows)
-    return numbered.select(*RAW_COLUMNS, *(["table"] if "table" in rows.columns else []))
-
-
-def _with_line_numbers(rows: DataFrame) -> DataFrame:
-    """Adds line_no: a record's position within its block of the file, after the records of earlier blocks.
-
-    Row ids grow along each block, as one task reads it from start to end.
-    """
-    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
-                         F.monotonically_increasing_id().alias("_row"))
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (placed.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-              .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows"))
-    line = F.col("_before") + F.col("_row") - F.col("_first") + 2
-    return placed.join(blocks, ["_file", "_block"]).withColumn("line_no", line)
+    options = {"mode": "PERMISSIVE", "nullValue": "\0", "quote": '"', "escape": '"', "lineSep": "\n"}
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA[: len(RAW_SOURCE_COLUMNS) + 1])
+    rows = records.withColumn("fields", F.from_csv("record", fields, options))
+    return rows.select(*(F.col("fields")[c].alias(c) if c not in rows.columns else c for c in RAW_COLUMNS),
+                       *(["table"] if "table" in rows.columns else []))
 
 
 def read_carriers(spark: SparkSession, path: str) -> DataFrame:

@@ -113,7 +113,7 @@ def test_csv_line_numbers_run_on_over_the_blocks_of_a_file(spark, tmp_path):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
     try:
-        found = read_departures_csv(spark, str(folder), multi_line=False)
+        found = read_departures_csv(spark, str(folder))
         assert found.rdd.getNumPartitions() > 5
         assert found.count() == 30_007 and found.filter("year <> line_no").count() == 0
     finally:
