@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -159,17 +159,27 @@ def balanced_logistic_regression(features: DataFrame, train_year: int = 2015, te
     return YearSplitRun(_scored_columns(model.transform(test), at_half_is_delay=True))
 
 
-def numeric_forest(features: DataFrame, train_year: int = 2015, test_year: int = 2016, num_trees: int = 50,
-                   max_depth: int = 10, seed: int = DEFAULT_SEED) -> YearSplitRun:
-    """Year-split random forest on the six numeric features."""
+def fit_numeric_forest(features: DataFrame, train_year: int = 2015, test_year: int = 2016, num_trees: int = 50,
+                       max_depth: int = 10, least_rows: int = 10,
+                       seed: int = DEFAULT_SEED) -> tuple[RandomForestClassificationModel, DataFrame]:
+    """A forest on the six numeric features of the training year, and the test year's rows with their feature vector.
+
+    No leaf has fewer than ``least_rows`` training rows, so that deep trees do not learn small tables by heart.
+    """
     train, test = _year_split_rows(features, train_year, test_year)
     train = train.drop("features")
     assembler = VectorAssembler(inputCols=EXPLORATION_FEATURES, outputCol="features")
     train = assembler.transform(steady(train)).cache()
     forest = RandomForestClassifier(featuresCol="features", labelCol="Delayed", numTrees=num_trees,
-                                    maxDepth=max_depth, seed=seed)
+                                    maxDepth=max_depth, minInstancesPerNode=least_rows, seed=seed)
     model = forest.fit(train)
     train.unpersist()
+    return model, test
+
+
+def numeric_forest(features: DataFrame, train_year: int = 2015, test_year: int = 2016, **settings: int) -> YearSplitRun:
+    """The test year's rows scored by the forest of :func:`fit_numeric_forest`."""
+    model, test = fit_numeric_forest(features, train_year, test_year, **settings)
     return YearSplitRun(_scored_columns(model.transform(test), at_half_is_delay=False))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctual.functions import delayed_flag, flight_date
@@ -32,6 +32,12 @@ def with_trailing_rates(features: DataFrame, columns: tuple[str, ...] = ("Carrie
     return rows.select(*features.columns, *added)
 
 
+def aircraft() -> Column:
+    """The registration of a typed flight's aircraft, trimmed; null where it is blank."""
+    tail = F.regexp_replace("TailNum", r"^\s+|\s+$", "")
+    return F.when(tail != "", tail)
+
+
 def inbound_aircraft_delay(departures: DataFrame) -> DataFrame:
     """For each departure, how late its aircraft arrived from its previous flight of the same day.
 
@@ -42,8 +48,7 @@ def inbound_aircraft_delay(departures: DataFrame) -> DataFrame:
     they are put in order, so a tail number that many rows share is no burden.
     """
     line, day = ["table", "source_file", "line_no"], ["aircraft", "Year", "Month", "Day"]
-    tail = F.regexp_replace("TailNum", r"^\s+|\s+$", "")
-    flights = (departures.filter(F.col("Cancelled") == 0).withColumn("aircraft", F.when(tail != "", tail))
+    flights = (departures.filter(F.col("Cancelled") == 0).withColumn("aircraft", aircraft())
                .select(*line, *day, "CRSDepTime", "DepDelay", "ArrDelay"))
     times = (flights.dropna(subset=[*day, "CRSDepTime"]).groupBy(*day, "CRSDepTime")
              .agg(F.max("ArrDelay").alias("arrival_delay")))
