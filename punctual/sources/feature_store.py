@@ -17,7 +17,10 @@ from pyspark.sql import types as T
 
 from punctual.schema import FEATURE_COLUMNS, FEATURE_SCHEMA
 
-KEY_COLUMNS = ["source_file", "line_no"]
+LINE_COLUMNS = ["source_file", "line_no"]
+
+# Two tables may hold delivered files of the same name.
+FILE_COLUMNS = ["table", "source_file"]
 
 # The stored table keeps each row's delivered line after the feature columns.
 STORED_FEATURE_SCHEMA = T.StructType(
@@ -28,7 +31,7 @@ STORED_FEATURE_SCHEMA = T.StructType(
 KEYED_FEATURE_SCHEMA = T.StructType(
     [T.StructField("line_no", T.LongType(), True)]
     + [f for f in FEATURE_SCHEMA.fields]
-    + [T.StructField("source_file", T.StringType(), True)]
+    + [T.StructField(c, T.StringType(), True) for c in FILE_COLUMNS]
 )
 
 
@@ -72,7 +75,7 @@ def write_feature_table(features: DataFrame, path: str) -> None:
     The delivered line (source_file, line_no) is stored too when present, so
     keyed jobs such as the seeded split can read it back.
     """
-    cols = FEATURE_COLUMNS + [c for c in KEY_COLUMNS if c in features.columns]
+    cols = FEATURE_COLUMNS + [c for c in LINE_COLUMNS if c in features.columns]
     features.select(*cols).write.mode("overwrite").partitionBy("Year").parquet(path)
 
 
@@ -86,7 +89,7 @@ def read_feature_table(spark: SparkSession, path: str, year: int | None = None,
     df = spark.read.schema(STORED_FEATURE_SCHEMA).parquet(path)
     if year is not None:
         df = df.filter(F.col("Year") == F.lit(year))
-    return df.select(*FEATURE_COLUMNS, *(KEY_COLUMNS if lineage else []))
+    return df.select(*FEATURE_COLUMNS, *(LINE_COLUMNS if lineage else []))
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
@@ -95,27 +98,27 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 
 
 def merge_keyed_features(spark: SparkSession, path: str, incoming: DataFrame) -> None:
-    """Merge feature rows keyed by (source_file, line_no) into the keyed table at ``path``.
+    """Merge feature rows keyed by (table, source_file, line_no) into the keyed table at ``path``.
 
     Matched keys are replaced, new keys inserted, nothing is deleted.  The
-    table is partitioned by source_file and written with dynamic partition
+    table is partitioned by delivered file and written with dynamic partition
     overwrite, so only files present in ``incoming`` are rewritten.  Both the
     incoming and the merged rows are stored first: the former are parsed once,
     and the latter no longer read the partitions about to be replaced.  Rows
     are dealt by file for the write, large files to several tasks.
     """
-    names = KEYED_FEATURE_SCHEMA.fieldNames()
-    merged = incoming = incoming.dropDuplicates(KEY_COLUMNS).select(*names).checkpoint()
+    names, keys = KEYED_FEATURE_SCHEMA.fieldNames(), [*FILE_COLUMNS, "line_no"]
+    merged = incoming = incoming.dropDuplicates(keys).select(*names).checkpoint()
     if path_exists(spark, path):
         current = spark.read.schema(KEYED_FEATURE_SCHEMA).parquet(path)
-        touched = current.join(incoming.select("source_file").distinct(), "source_file", "left_semi")
-        kept = touched.join(incoming.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti")
+        touched = current.join(incoming.select(*FILE_COLUMNS).distinct(), FILE_COLUMNS, "left_semi")
+        kept = touched.join(incoming.select(*keys), keys, "left_anti")
         merged = kept.select(*names).unionByName(incoming).checkpoint()
-    (merged.hint("rebalance", "source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(path))
+    (merged.hint("rebalance", *FILE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*FILE_COLUMNS).parquet(path))
 
 
 def read_keyed_features(spark: SparkSession, path: str) -> DataFrame:
     """The keyed feature table: source_file, line_no and the feature columns."""
     df = spark.read.schema(KEYED_FEATURE_SCHEMA).parquet(path)
-    return df.select(*KEY_COLUMNS, *FEATURE_COLUMNS)
+    return df.select(*LINE_COLUMNS, *FEATURE_COLUMNS)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from punctual.plans import store as sq
 from punctual.plans.features import PREPARE_FEATURES_SQL
 from punctual.sources import feature_store
@@ -50,6 +52,14 @@ def test_upsert_again_changes_nothing(spark, small_dir):
     assert first == again
 
 
+def test_files_of_the_same_name_stay_apart(spark, small_dir):
+    path = feature_store.new_path(spark, "keyed-features")
+    rows = sq.features(spark, small_dir, lineage=True).filter("Year = 2015").dropDuplicates(["source_file", "line_no"]).limit(50)
+    for table in ("a", "b", "a"):
+        feature_store.merge_keyed_features(spark, path, rows.withColumn("table", F.lit(table)))
+    assert feature_store.read_keyed_features(spark, path).count() == 100
+
+
 def test_preprocess_job_reports_rows_without_calendar_day(spark, small_dir):
     report = sq.preprocess_job(spark, small_dir).collect()[0]
     con = duck(small_dir)
