@@ -250,7 +250,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     buckets = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
     shared = stored(bands.join(buckets.select("band", "first"), "band"), "shared-buckets")
 
-    chosen = shared.select("node", "text_hash").distinct()
+    chosen = stored(shared.select("node", "text_hash").distinct(), "compared-texts")
     texts = near_key_filter(source.select("text_hash", "text"), chosen, "text_hash").join(chosen, "text_hash")
     sets = stored(texts.select("node", "text").distinct().mapInArrow(_sets, "node long, shingles binary"), "shingle-sets")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctual.sources.feature_store import stored
 
 # White space of the corpus: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = r"\x20\x09-\x0D"
@@ -32,8 +33,9 @@ def taken_rows(docs: DataFrame, found: DataFrame, copies: str | Column) -> DataF
     interchangeable: one of them is taken as often as all of them should be.
     """
     number = (F.col(copies) if isinstance(copies, str) else copies).cast("int")
-    changed = (found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-               .agg(F.sum(number).alias("_copies"), F.count("*").alias("_rows")).filter("_copies <> _rows"))
+    # Stored, its size is known, and Spark spares the documents a shuffle where few of them change.
+    changed = stored(found.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+                     .agg(F.sum(number).alias("_copies"), F.count("*").alias("_rows")).filter("_copies <> _rows"), "changed-rows")
     # The document travels as one value, so that its columns may have any name.
     whole = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", text_hash())
     joined = whole.join(changed, whole["doc_id"].eqNullSafe(changed["_id"]) & (whole["text_hash"] == changed["_hash"]), "left")
@@ -44,13 +46,19 @@ def taken_rows(docs: DataFrame, found: DataFrame, copies: str | Column) -> DataF
     return rows.select("document", F.explode(times)).select("document.*")
 
 
-def near_key_filter(rows: DataFrame, keys: DataFrame, column: str, bits: int = 18) -> DataFrame:
+def near_key_filter(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """Rows whose long ``column`` may occur in ``keys``; none that does is lost.
 
-    Both sides are reduced to one of 2**bits slots, so what is broadcast never
-    exceeds 2**bits small rows however many keys there are.  It spares wide
-    rows a shuffle; an exact join on the key must follow.
+    It spares wide rows a shuffle; an exact join on the key must follow.  The
+    keys are marked in a bitmap of at least 16 bits for each of them, so that
+    about one in 16 other rows passes.  Beyond 2**27 bits, 16 MB, it grows no
+    further and lets more rows pass.
     """
-    slot = F.pmod(F.xxhash64(column), F.lit(1 << bits)).cast("int")
-    slots = keys.select(slot.alias("_slot")).distinct()
-    return rows.withColumn("_slot", slot).join(F.broadcast(slots), "_slot", "left_semi").drop("_slot")
+    width = min(27, max(15, (16 * keys.count()).bit_length()))
+    bit = F.pmod(F.xxhash64(column), F.lit(1 << width))
+    # Bitmaps of 4 KB, each for 2**15 neighbouring bits.
+    part, place = F.shiftright(bit, 15), bit % (1 << 15)
+    marks = keys.select(part.alias("_part"), place.alias("_place")).groupBy("_part").agg(F.bitmap_construct_agg("_place").alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("_part", part).join(F.broadcast(marks), "_part")
+            .filter(F.getbit(byte, (place % 8).cast("int")) == 1).drop("_part", "_marks"))
