@@ -118,9 +118,10 @@ def exact_duplicates(docs: DataFrame, texts_per_range: int = 500_000) -> DataFra
              .groupBy("fingerprint", "text").count().filter("count > 1")
              .select(F.sha2("text", 256).alias("text_sha256")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first")
-    # Stored, they take no part in how the rows are dealt, so Spark can split a large group.
-    groups = stored(rows.join(stored(equal, "equal-texts"), "text_sha256", "left_semi").groupBy("text_sha256")
-                    .agg(first, F.count("*").alias("group_size")), "text-groups")
+    # Copies are added up where they are read, so a large group is few rows to the task that names it.
+    counted = near_key_filter(rows, repeated, "fingerprint").groupBy("text_sha256").agg(first, F.count("*").alias("group_size"))
+    # Stored, the groups take no part in how the rows are dealt, so Spark can split a large one.
+    groups = stored(counted.join(stored(equal, "equal-texts"), "text_sha256", "left_semi"), "text-groups")
     single = F.isnull("first")
     return rows.join(groups, "text_sha256", "left").select(
         "doc_id", F.when(single, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),

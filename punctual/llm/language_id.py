@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from punctual.llm.shared import text_hash
 from punctual.sources.feature_store import stored
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -167,26 +168,29 @@ def host_priors(evidence: DataFrame, languages: tuple[str, ...] = LANGUAGES, wei
 def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lang", address: str = "source",
                        languages: tuple[str, ...] = LANGUAGES, trust: float = 0.9, least: float = 0.5,
                        per_language: int = 1_500, foreign: float = 1e-3) -> DataFrame:
-    """``docs`` with language, probability and accepted; columns of these names are replaced.
+    """One row per document: doc_id, declared, address, text_hash, language, probability and accepted.
 
     ``trust`` is the chance that a declared language, or a country suffix, is
     right, and ``foreign`` that of a text in none of the languages before it is
     read.  A document is rejected when no language reaches the probability
     ``least``, or when its text has no letters; its language is then null.
     Null evidence counts as missing, an unknown declared language too; repeated
-    rows are judged each, and no documents give no rows.
+    rows are judged each, other columns are not read, and no documents give no
+    rows.
     """
     model = fit_text_model(docs, text, declared, per_language, languages)
-    # The document travels as one value, so that its columns may have any name.
-    judged = docs.select(F.struct(*docs.columns).alias("document"), text_evidence(model, text).alias("likelihoods"),
-                         host_of(address).alias("host"))
+    words = F.col(text).cast("string")
+    # Each text is read once; all that follows works on this narrow table.
+    heard = stored(docs.select(
+        F.col("doc_id").cast("long"), F.col(declared).alias("declared"), F.col(address).alias("address"), text_hash(text),
+        F.coalesce(words.rlike(r"\p{L}"), F.lit(False)).alias("has_letters"), host_of(address).alias("host"),
+        text_evidence(model, text).alias("likelihoods")), "language-evidence")
     # Odds of the text being in none of the languages.
     strange = F.exp(F.element_at("likelihoods", len(languages) + 1)) * (foreign / (1 - foreign))
-    facts = stored(judged.select("host", suffix_of("host").alias("suffix"), F.when(strange < 1, F.col("likelihoods")).alias("likelihoods")),
-                   "language-evidence")
+    facts = heard.select("host", suffix_of("host").alias("suffix"), F.when(strange < 1, F.col("likelihoods")).alias("likelihoods"))
     priors = stored(host_priors(facts, languages), "host-priors")
 
-    said = F.lower(F.substring(F.col("document")[declared].cast("string"), 1, 2))
+    said = F.lower(F.substring(F.col("declared").cast("string"), 1, 2))
     by_suffix = F.create_map(*(F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair))[suffix_of("host")]
     agree, differ = math.log(trust), math.log((1 - trust) / (len(languages) - 1))
 
@@ -197,9 +201,7 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
                      for i, k in enumerate(languages)))
     odds = F.transform("logs", lambda x: F.exp(x - F.array_max("logs")))
     best = F.element_at(F.array(*map(F.lit, languages)), F.array_position("logs", F.array_max("logs")).cast("int"))
-    has_letters = F.coalesce(F.col("document")[text].cast("string").rlike(r"\p{L}"), F.lit(False))
-    fused = (judged.join(priors, "host", "left").withColumn("logs", logs)
+    fused = (heard.join(priors, "host", "left").withColumn("logs", logs)
              .withColumn("probability", 1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b) / (1 + strange))
-             .withColumn("accepted", has_letters & (F.col("probability") >= least)))
-    own = [F.col("document")[c].alias(c) for c in docs.columns if c not in ("language", "probability", "accepted")]
-    return fused.select(*own, F.when(F.col("accepted"), best).alias("language"), "probability", "accepted")
+             .withColumn("accepted", F.col("has_letters") & (F.col("probability") >= least)))
+    return fused.select("doc_id", "declared", "address", "text_hash", F.when(F.col("accepted"), best).alias("language"), "probability", "accepted")

@@ -78,7 +78,7 @@ def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identify_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of each document by its text, declared language and source, and whether it is accepted."""
     found = language_id.identify_languages(documents(spark, tables_dir))
-    return found.select("doc_id", F.col("lang").alias("declared"), "source", "language", "probability", "accepted")
+    return found.select("doc_id", "declared", F.col("address").alias("source"), "language", "probability", "accepted")
 
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

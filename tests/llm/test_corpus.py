@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -140,11 +141,35 @@ def test_host_priors_lean_on_their_suffix(spark):
 def test_language_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = language_id.identify_languages(docs)
-    assert found.count() == docs.count() and set(docs.columns) < set(found.columns)
-    assert not {r["accepted"] for r in found.filter("text IS NULL OR trim(text) = ''").collect() if not (r["text"] or "").strip()} - {False}
+    assert values(found, "doc_id", "declared", "address") == values(docs, "doc_id", "lang", "source")
+    # Null, empty and white texts have no language.
+    assert {(r["language"], r["accepted"]) for r in found.filter("doc_id IN (3, 4, 5)").collect()} == {(None, False)}
     assert language_id.identify_languages(documents(spark, [])).count() == 0
 
 
+def test_language_probability_by_hand(spark):
+    rows = [(i, speech(k, i, 3), k if i % 3 else None, f"{k}{i % 2}.example.{'de' if i % 5 else 'com'}") for i, k in enumerate([*LETTERS] * 30)]
+    docs = documents(spark, rows)
+    model, names = language_id.fit_text_model(docs), language_id.LANGUAGES
+    heard = {i: [*(sum(model[:, s] for s in language_id._slots(text.encode())) / 4), len(text)] for i, text, *_ in rows}
+    strange = {i: math.exp(h[4]) * 1e-3 / (1 - 1e-3) for i, h in heard.items()}
+    counts: dict[tuple, list] = {}
+    for i, _, _, host in rows:
+        if strange[i] < 1:
+            for level in ((), (host.split(".")[-1],), (host.split(".")[-1], host)):
+                counts.setdefault(level, [0] * 4)[int(np.argmax(heard[i][:4]))] += 1
+    found = {r["doc_id"]: r["probability"] for r in language_id.identify_languages(docs).collect()}
+    for i, _, declared, host in rows:
+        prior, suffix = [1 / 4] * 4, host.split(".")[-1]
+        for level in ((), (suffix,), (suffix, host)):
+            n = counts.get(level, [0] * 4)
+            prior = [(a + 20 * p) / (sum(n) + 20) for a, p in zip(n, prior)]
+        chance = [math.exp(h - max(heard[i][:4])) * p * math.prod(
+            (0.9 if said == k else 0.1 / 3) if said in names else 1 for said in (declared, {"de": "de"}.get(suffix)))
+            for h, p, k in zip(heard[i], prior, names)]
+        assert found[i] == pytest.approx(max(chance) / sum(chance) / (1 + strange[i]), rel=1e-3)
+
+
 @pytest.fixture(scope="module")
 def field():
     return fit_field(labelled_pages(400, seed=1))
