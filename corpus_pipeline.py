@@ -21,7 +21,7 @@ from punctual.sources.feature_store import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages."""
-    return identify_languages(docs).filter("accepted").select(*docs.columns)
+    return taken_rows(docs, identify_languages(docs), "accepted")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
