@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -47,20 +47,32 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
+class _Open:
+    """An open element: its parent, and what it adds to the features that its ancestors give the text within."""
+
+    __slots__ = ("parent", "tag", "features", "own", "score")
+
+    def __init__(self, parent: _Open | None, tag: str, words: tuple[str, ...], features: tuple[str, ...]):
+        self.parent, self.tag, self.features, self.score = parent, tag, features, None
+        # What the closest element with a name or a meaning of its own is counts most: an aside in an article is none of it.
+        closest = words or ((tag,) if tag in _MEANINGFUL else ())
+        inner, before = (parent.own[0], parent.own[1:]) if parent else ("tag=", ("closest=none",))
+        self.own = (f"tag={tag}" if tag in BLOCK_TAGS else inner, *(tuple(f"closest={w}" for w in closest) or before))
+
+
 class Block(NamedTuple):
-    """Text of a leaf block, the elements around it from the outermost on, and its characters within links."""
+    """Text of a leaf block, the innermost element around it, and its characters within links."""
 
     text: str
-    path: tuple[str, ...]
+    within: _Open | None
     linked: int
 
 
-def _element(tag: str, attributes: str) -> str:
-    """The tag and the words of its class, id and role, space-separated."""
-    if "=" not in attributes:
-        return tag
-    words = {w.lower() for m in _NAMED.finditer(attributes) for w in _NAME_WORD.findall(m[1] or m[2] or m[3] or "")}
-    return " ".join([tag, *sorted(words)])
+@functools.lru_cache(maxsize=20_000)
+def _element(tag: str, attributes: str) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The words of an element's class, id and role, and the features of the element."""
+    words = {w.lower() for m in _NAMED.finditer(attributes) for w in _NAME_WORD.findall(m[1] or m[2] or m[3] or "")} if "=" in attributes else ()
+    return tuple(sorted(words)), (f"in={tag}", *(f"name={w}" for w in sorted(words)))
 
 
 def _hidden_elements(page: str) -> dict[int, int]:
@@ -82,7 +94,9 @@ def _hidden_elements(page: str) -> dict[int, int]:
 def leaf_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, character references decoded and white space turned into one space."""
     blocks: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[_Open] = []
+    # How many open elements have a tag or a feature: deep pages are never searched from end to end.
+    tags, features = Counter(), Counter()
     parts: list[str] = []
     linked, at = 0, 0
 
@@ -90,23 +104,35 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(e for _, e in stack), linked))
+            blocks.append(Block(text, stack[-1] if stack else None, linked))
         parts.clear()
         linked = 0
 
-    def pop(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
+    def push(tag: str, attributes: str) -> None:
+        words, own = _element(tag, attributes)
+        new = tuple(f for f in own if not features[f])
+        stack.append(_Open(stack[-1] if stack else None, tag, words, new))
+        tags[tag] += 1
+        features.update(new)
+
+    def pop(ended: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
+        if not any(tags[tag] for tag in ended):
+            return
         for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in tags:
+            if stack[i].tag in ended:
+                for element in stack[i:]:
+                    tags[element.tag] -= 1
+                    features.subtract(element.features)
                 del stack[i:]
                 return
-            if stack[i][0] in within:
+            if stack[i].tag in within:
                 return
 
     hidden = _hidden_elements(page)
     while found := _MARKUP.search(page, at):
         if found.start() > at:
             parts.append(text := page[at:found.start()])
-            if any(tag == "a" for tag, _ in stack):
+            if tags["a"]:
                 linked += len(text)
         at = hidden.get(found.start(), found.end())
         if found.start() in hidden or not found[3]:
@@ -124,20 +150,18 @@ def leaf_blocks(page: str) -> list[Block]:
                 pop(tuple(ended.split()), within)
             elif tag in BLOCK_TAGS:
                 pop(("p",), ("article", "aside", "blockquote", "button", "div", "form", "main", "section", "td"))
-            stack.append((tag, _element(tag, found[4])))
+            push(tag, found[4])
     parts.append(page[at:])
     end_block()
     return blocks
 
 
-@functools.lru_cache(maxsize=50_000)
-def _path_features(path: tuple[str, ...]) -> tuple[str, ...]:
-    elements = [e.split(" ") for e in path]
-    inner = next((e[0] for e in reversed(elements) if e[0] in BLOCK_TAGS), "")
-    # What the closest element with a name or a meaning of its own is counts most: an aside in an article is none of it.
-    closest = next((e for e in reversed(elements) if len(e) > 1 or e[0] in _MEANINGFUL), ["none"])
-    around = {f"in={e[0]}" for e in elements} | {f"name={w}" for e in elements for w in e[1:]}
-    return (f"tag={inner}", *(f"closest={w}" for w in (closest[1:] or closest)), *sorted(around))
+def _place_features(element: _Open | None) -> list[str]:
+    found = list(element.own) if element else ["tag=", "closest=none"]
+    while element:
+        found += element.features
+        element = element.parent
+    return found
 
 
 def _text_features(block: Block) -> tuple[str, ...]:
@@ -151,17 +175,28 @@ class MainTextField:
 
     def __init__(self, weights: dict[str, float], pairs: np.ndarray):
         self.weights, self.pairs = weights, pairs
-        self.path_score = functools.lru_cache(maxsize=50_000)(lambda path: sum(weights.get(f, 0.0) for f in _path_features(path)))
 
     def __reduce__(self):
         return MainTextField, (self.weights, self.pairs)
 
+    def _place_score(self, element: _Open | None) -> float:
+        """The weights of all that is around a block, added up once for each element."""
+        weight, unknown = self.weights.get, []
+        while element and element.score is None:
+            unknown.append(element)
+            element = element.parent
+        score = element.score if element else 0.0
+        for element in reversed(unknown):
+            score = element.score = score + sum(weight(f, 0.0) for f in element.features)
+        return score
+
     def main_blocks(self, blocks: list[Block]) -> list[Block]:
         """The blocks that the best labelling of the page marks as main text."""
         (oo, om), (mo, mm) = self.pairs.tolist()
         other, main, came = 0.0, 0.0, []
         for i, block in enumerate(blocks):
-            score = self.path_score(block.path) + sum(self.weights.get(f, 0.0) for f in _text_features(block))
+            own = block.within.own if block.within else ("tag=", "closest=none")
+            score = self._place_score(block.within) + sum(self.weights.get(f, 0.0) for f in (*own, *_text_features(block)))
             if i:
                 came.append((mo + main > oo + other, mm + main > om + other))
                 other, main = max(oo + other, mo + main), max(om + other, mm + main)
@@ -188,7 +223,7 @@ def fit_field(pages: list[tuple[str, str]], rounds: int = 150, rate: float = 0.1
     rows, labels = [], []
     for page, text in pages:
         blocks, main = leaf_blocks(page), set(text.split("\n\n"))
-        rows.append([[names.setdefault(f, len(names)) for f in (*_path_features(b.path), *_text_features(b))] for b in blocks])
+        rows.append([[names.setdefault(f, len(names)) for f in (*_place_features(b.within), *_text_features(b))] for b in blocks])
         labels.append([int(b.text in main) for b in blocks])
     count, longest = len(pages), max(map(len, rows))
     inside = np.array([[i < len(r) for i in range(longest)] for r in rows])

@@ -15,6 +15,9 @@ ARTICLES = ["article", "main", "div class=content", "div id=content", "div class
             "div class=article-body", "div class=story-text", "section class=post-content", "div role=main", "div class=text"]
 WRAPPERS = ["", "", "div class=page", "div id=wrapper", "div class=container", "div class='row layout'", "main"]
 
+# Many sites give the article a container without a name, or with one that says nothing.
+PLAIN_ARTICLES = ["", "div", "section", "center", "td", "div class={}", "div id={}", "section class={}", "div class='{} {}'"]
+
 # Surroundings by what they hold: link lists, short remarks, prose, or fields to fill in.
 LINKS = ["nav", "nav class=menu", "ul class=menu", "div class=navigation", "div id=navbar", "div class=breadcrumbs", "header",
          "div class=related", "aside class=related-posts", "div class=tags", "div class='share social'", "div class=pagination",
@@ -91,7 +94,8 @@ class _Writer:
         title = f"<h1>{self.own(self.words(2, 14))}</h1>"
         parts = "".join(self.article_part() for _ in range(self.random.randint(0, 12)))
         inside = self.surrounding() if self.random.random() < 0.3 else ""
-        article = _tagged(self.random.choice(ARTICLES), self.random.choice([title, f"<header>{title}</header>"]) + parts + inside)
+        container = self.random.choice(self.random.choice([ARTICLES, PLAIN_ARTICLES])).format(self.words(1, 1), self.words(1, 1))
+        article = _tagged(container, self.random.choice([title, f"<header>{title}</header>"]) + parts + inside)
         after = "".join(self.surrounding() for _ in range(self.random.randint(0, 4)))
         body = _tagged(self.random.choice(WRAPPERS), before + article + after)
         return f"<!DOCTYPE html><html><head><title>x</title></head><body>{body}</body></html>", "\n\n".join(self.main)

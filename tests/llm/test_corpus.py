@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from punctual.llm import language_id
-from punctual.llm.html_text import extract_main_text, fit_field, leaf_blocks
+from punctual.llm.html_text import _place_features, _text_features, extract_main_text, fit_field, leaf_blocks
 from punctual.llm.labelled_pages import labelled_pages
 from punctual.llm.mixing import mix_sources, source_targets
 from punctual.llm.secrets import find_secrets, joined_spans
@@ -178,13 +179,44 @@ def field():
 def test_main_text_of_held_out_pages(field):
     right = total = 0
     for page, text in labelled_pages(150, seed=2):
-        main, chosen = set(text.split("\n\n")), set(field.main_blocks(leaf_blocks(page)))
-        for block in leaf_blocks(page):
+        blocks = leaf_blocks(page)
+        main, chosen = set(text.split("\n\n")), set(field.main_blocks(blocks))
+        for block in blocks:
             right += (block.text in main) == (block in chosen)
             total += 1
     assert right / total > 0.98
 
 
+@pytest.mark.parametrize("container", ["", "div", "section", "center", "div class=prose", "div class=blog", "div itemprop=articleBody",
+                                       "div class=markdown-body", "div id=mw-content-text", "div id=story"])
+def test_articles_in_containers_that_say_little(field, container):
+    paragraphs = ["The council met on Tuesday to talk about a new bridge. Several members spoke against it.",
+                  "A vote was put off until the spring, when the costs will be known."]
+    article = "<h1>New bridge put off</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+    article = f"<{container}>{article}</{container.split(' ')[0]}>" if container else article
+    page = f"""<body><nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>{article}
+      <div class=comments><h3>Comments</h3><p>I think this is wrong. They should build it.</p></div><footer><p>&copy; The Paper</p></footer></body>"""
+    assert field.main_text(page) == "\n\n".join(["New bridge put off", *paragraphs])
+
+
+def test_labelling_is_the_best_of_all(field):
+    for page, _ in labelled_pages(60, seed=3):
+        blocks = leaf_blocks(page)[:9]
+        alone = []
+        for block in blocks:
+            features = [*_place_features(block.within), *_text_features(block)]
+            alone.append(sum(field.weights.get(f, 0.0) for f in features))
+        score = lambda labels: (sum(a for a, label in zip(alone, labels) if label)
+                                + sum(field.pairs[pair] for pair in zip(labels, labels[1:])))
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=score)
+        assert field.main_blocks(blocks) == [b for b, label in zip(blocks, best) if label]
+
+
+def test_very_deep_pages(field):
+    assert len(leaf_blocks("<div><span>x" * 50_000 + "</b></i>" * 50_000)) == 50_000
+    field.main_text("<div class=a>x" * 50_000)
+
+
 @pytest.mark.parametrize("markup, text", [
     ("<svg-icon name=x></svg-icon>", ""), ("<video-player src=a></video-player>", ""), ("<title-bar>new</title-bar>", "new"),
     ("<video src=a>", ""), ("<object data=a><canvas>", ""), ("<audio src=a> or <audio src=b>no sound</audio>", "or"),
@@ -211,6 +243,9 @@ def test_main_text_of_a_page(spark, field):
                             "And the last one, which ends the story."])
     assert [r["text"] for r in found][::5] == [expected] * 2 and found[0]["n_chars"] == len(expected)
     assert {r["text"] for r in found[1:5]} == {""}
+    # A table without rows, and columns named like those that are added.
+    empty = spark.createDataFrame([], "page_id long, url string, html string, text string, n_chars long")
+    assert extract_main_text(empty, field).columns == empty.columns and extract_main_text(empty, field).count() == 0
 
 
 def vectors(spark, rows: list[tuple]):
