@@ -2,9 +2,10 @@
 
 A source's target over its size is the number of times each of its documents
 should be taken.  The whole part of it is certain: every document gets that
-many copies.  The rest is an inclusion probability.  Documents are ranked by
-random odds over inclusion odds, and the first in that order are taken once
-more until the source's target is reached.
+many copies.  The rest is taken once more by unequal chances: longer documents
+carry more connected text, so their inclusion odds grow with their size, up to
+a limit.  Documents are ranked by random odds over inclusion odds, and the first
+in that order are taken until the source's target is reached.
 
 The order is never sorted as a whole.  Sizes are added up in narrow bands of
 the order, running sums over the bands find the one in which the target is
@@ -25,6 +26,10 @@ WEIGHTS = (5.0, 2.0, 1.0)
 BANDS, GROUPED = 1 << 16, 1 << 8
 
 
+# Words up to which a document's inclusion odds grow.
+LONG = 1_000
+
+
 def word_count(text: str = "text") -> Column:
     return F.regexp_count(whole_text(text), F.lit(f"[^{SPACES}]+")).cast("long")
 
@@ -67,24 +72,22 @@ def mix_sources(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
     rows = stored(docs.select(F.col("doc_id").cast("long"), "source", word_count().alias("size"), draw.alias("draw"),
                               text_hash(), F.monotonically_increasing_id().alias("row")), "document-sizes")
+    # Within a source, odds that all documents share do not change the order.
+    ratio = F.col("draw") / (1 - F.col("draw")) / F.greatest(F.lit(1), F.least("size", F.lit(LONG)))
     # Joins need a key that is never null.
-    rows = rows.withColumns({"key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
-                             "band": F.floor(F.col("draw") * BANDS)})
+    rows = rows.withColumns({"key": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), "ratio": ratio}).withColumn(
+        "band", F.floor(F.col("ratio") * LONG / (1 + F.col("ratio") * LONG) * BANDS))
     sizes = rows.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     sources = (stored(source_targets(sizes, **targets), "source-targets").drop("source")
                .withColumn("whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
-               .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size"))
-               .withColumn("inclusion", F.coalesce(F.try_divide("wanted", "source_size"), F.lit(0.0))))
+               .withColumn("wanted", F.col("target") - F.col("whole") * F.col("source_size")))
     # Stored, the few rows about sources have a known size, and the planner need not deal documents by source.
     placed = rows.join(stored(_edge_bands(rows, sources), "source-edges"), "key")
 
-    # Within a source the inclusion odds are one number, so bands of the draw are bands of the order too.
-    odds = F.col("draw") / (1 - F.col("draw")) * (1 - F.col("inclusion")) / F.col("inclusion")
-    ranked = Window.partitionBy("key").orderBy("odds", "doc_id", "size", "row")
+    ranked = Window.partitionBy("key").orderBy("ratio", "doc_id", "size", "row")
     middle = F.col("before") + F.sum("size").over(ranked) - F.col("size") / 2
     drawn = stored(placed.filter("band <> edge").withColumn("more", F.col("band") < F.col("edge"))
-                   .unionByName(placed.filter("band = edge").withColumn("odds", odds)
-                                .withColumn("more", middle < F.col("wanted")).drop("odds")), "drawn-documents")
+                   .unionByName(placed.filter("band = edge").withColumn("more", middle < F.col("wanted"))), "drawn-documents")
     copies = F.col("whole") + (F.col("more") != F.coalesce("swapped", F.lit(False))).cast("int")
     return drawn.join(_closing_swaps(drawn), ["key", "row"], "left").withColumn("copies", copies.cast("int")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "source",

@@ -11,7 +11,7 @@ left open are merged, so each partition pads one sequence at most.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -92,7 +92,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, width: int = 2048, open
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, encode = Windows(width, open_windows), encoder(spec.value).encode
+        with encoder(spec.value) as known:
+            yield from packed(batches, known.encode)
+
+    def packed(batches: Iterator[pa.RecordBatch], encode: Callable[[bytes], bytes]) -> Iterator[pa.RecordBatch]:
+        windows = Windows(width, open_windows)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 

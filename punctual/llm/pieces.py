@@ -7,9 +7,11 @@ most pieces come from a cache of bounded size.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import os
 import re
+import threading
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -93,11 +95,35 @@ class PieceEncoder(dict):
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(spec: str) -> PieceEncoder:
-    """The worker's encoder; its cache serves all partitions the worker handles."""
+def _encoder(spec: str) -> PieceEncoder:
     return PieceEncoder(spec)
 
 
+def _forget() -> None:
+    _encoder.cache_clear()
+    library_tokenizer.cache_clear()
+
+
+_waiting: threading.Timer | None = None
+
+
+@contextlib.contextmanager
+def encoder(spec: str, idle_seconds: float = 2.0) -> Iterator[PieceEncoder]:
+    """The worker's encoder, whose cache serves all partitions the worker handles.
+
+    A worker outlives the stage; once it has not encoded for a while, its memory is given back.
+    """
+    global _waiting
+    if _waiting:
+        _waiting.cancel()
+    try:
+        yield _encoder(spec)
+    finally:
+        _waiting = threading.Timer(idle_seconds, _forget)
+        _waiting.daemon = True
+        _waiting.start()
+
+
 def texts_of(column: pa.Array) -> Iterator[bytes]:
     """A string column as UTF-8, null as empty."""
     return (text.as_py() or b"" for text in column.cast(pa.binary()))

@@ -16,8 +16,9 @@ length, and any of them is found without decoding the others.
 
 from __future__ import annotations
 
+import bisect
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,26 +60,22 @@ class EliasFano:
         upper, lower = np.packbits(upper), np.packbits(lower.ravel())
         return cls.HEADER.pack(n, low_bits, len(upper)) + ones[::SAMPLE].astype("<u4").tobytes() + upper.tobytes() + lower.tobytes()
 
-    def select(self, i: int) -> int:
-        """The i-th value, from the bits after the nearest sampled one."""
-        start = int(self.samples[i // SAMPLE])
-        skip, byte = i % SAMPLE, start // 8
-        reach = 64
-        while True:
-            ones = np.flatnonzero(np.unpackbits(self.upper[byte:byte + reach])) + byte * 8
-            ones = ones[ones >= start]
-            if len(ones) > skip:
-                break
-            reach *= 2
-        bits = np.unpackbits(self.lower[i * self.low_bits // 8:(i + 1) * self.low_bits // 8 + 1])
-        low = bits[i * self.low_bits % 8:][:self.low_bits]
-        return (int(ones[skip]) - i << self.low_bits) + sum(int(b) << k for k, b in enumerate(low))
-
-    def values(self) -> np.ndarray:
-        """All values."""
-        high = np.flatnonzero(np.unpackbits(self.upper))[:self.n] - np.arange(self.n)
-        low = np.unpackbits(self.lower)[:self.n * self.low_bits].reshape(self.n, self.low_bits).astype(np.int64)
-        return (high << self.low_bits) + low @ (1 << np.arange(self.low_bits, dtype=np.int64))
+    def select(self, places: np.ndarray) -> np.ndarray:
+        """The values at ``places``, which ascend; only the stretches between samples that hold them are decoded."""
+        stretches, first = np.unique(places // SAMPLE, return_index=True)
+        high = np.empty(len(places), np.int64)
+        for stretch, start, end in zip(stretches.tolist(), first, [*first[1:], len(places)]):
+            begin = int(self.samples[stretch])
+            until = int(self.samples[stretch + 1]) if stretch + 1 < len(self.samples) else 8 * len(self.upper)
+            ones = np.flatnonzero(np.unpackbits(self.upper[begin // 8:-(-until // 8)])[begin % 8:])
+            high[start:end] = begin + ones[places[start:end] % SAMPLE]
+        at = places[:, None] * self.low_bits + np.arange(self.low_bits)
+        low = (self.lower[at // 8] >> (7 - at % 8).astype(np.uint8) & 1).astype(np.int64)
+        return (high - places << self.low_bits) + low @ (1 << np.arange(self.low_bits, dtype=np.int64))
+
+    def first_at_least(self, value: int) -> int:
+        """The place of the first value that is not smaller."""
+        return bisect.bisect_left(range(self.n), value, key=lambda i: int(self.select(np.array([i]))[0]))
 
 
 def write_token_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 2,
@@ -95,7 +92,11 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     end = end_id.to_bytes(4, "little")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(spec.value).encode, TaskContext.get().partitionId()
+        with encoder(spec.value) as known:
+            yield from encoded(batches, known.encode)
+
+    def encoded(batches: Iterator[pa.RecordBatch], encode: Callable[[bytes], bytes]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
         doc_ids: list[int | None] = []
         ids: list[bytes] = []
         number = written = held = 0
@@ -130,33 +131,42 @@ def write_token_store(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
      .mapInArrow(blocks, BLOCKS).write.parquet(path))
 
 
-def read_token_store(spark: SparkSession, path: str) -> DataFrame:
+def read_token_store(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
     """One row per stored document: doc_id, start (ids of all documents before it) and its ids.
 
     ``ids`` is binary, unsigned 32-bit little-endian.  Starts add up the sizes
     of the parts before, one number for each part, to those within the part.
+    With ``doc_ids``, only those documents are looked up, and no other
+    document's boundaries are decoded.
     """
     blocks = spark.read.schema(BLOCKS).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (blocks.groupBy("part").agg(F.sum("n_tokens").alias("size"))
               .select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("store_start")))
+    wanted = None if doc_ids is None else sorted(set(doc_ids))
+
+    def places(names: EliasFano, first: int, count: int) -> np.ndarray:
+        """The documents of a block to read, by their place in it."""
+        if wanted is None:
+            return np.arange(count)
+        near = [i - first for i in wanted if i >= first]
+        return np.array([p for i in near for p in range(names.first_at_least(i), names.first_at_least(i + 1))], np.int64)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], f"<u{row['id_width']}").astype("<u4")
-                ends = EliasFano(row["ends"]).values()
-                starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-                named = (EliasFano(row["doc_ids"]).values() + row["first_doc_id"]).tolist()
+                names, boundaries = EliasFano(row["doc_ids"]), EliasFano(row["ends"])
+                at = places(names, row["first_doc_id"], boundaries.n)
+                ends = boundaries.select(at)
+                starts = np.where(at > 0, boundaries.select(np.maximum(at - 1, 0)), 0) if wanted is not None else np.concatenate([[0], ends[:-1]])
+                ids, named = np.frombuffer(row["ids"], f"<u{row['id_width']}"), names.select(at[at < names.n]) + row["first_doc_id"]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(named + [None] * (len(ends) - len(named)), pa.int64()),
-                    pa.array(starts + row["start"]),
-                    pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                    pa.array(named.tolist() + [None] * (len(at) - len(named)), pa.int64()),
+                    pa.array(starts.astype(np.int64) + row["start"]),
+                    pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends)], pa.binary()),
                 ], names=["doc_id", "start", "ids"])
 
     # Parts are as many as the write had partitions.
     placed = blocks.join(F.broadcast(starts), "part").withColumn("start", F.col("store_start") + F.col("part_start"))
     return placed.select("start", "id_width", "first_doc_id", "doc_ids", "ends", "ids").mapInArrow(
         read, "doc_id long, start long, ids binary")
-
-

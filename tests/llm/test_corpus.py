@@ -92,6 +92,33 @@ def test_mix_meets_its_targets(spark):
     assert values(again, "doc_id", "copies") == values(found, "doc_id", "copies")
 
 
+def test_mix_takes_the_first_by_pareto_ratio(spark):
+    rows = [(i, prose(i, 1 + i * 31 % 1500), "en", f"s{i % 3}") for i in range(500)]
+    docs = documents(spark, rows)
+    hashes = {r["doc_id"]: r["h"] for r in docs.select("doc_id", F.xxhash64(F.lit(7), "doc_id", "text").alias("h")).collect()}
+    found = {r["doc_id"]: r for r in mix_sources(docs).collect()}
+
+    def ratio(i: int) -> float:
+        u = ((hashes[i] % (1 << 64) >> 11) + 0.5) / (1 << 53)
+        return u / (1 - u) / min(found[i]["size"], 1000)
+
+    sizes = []
+    for source in ("s0", "s1", "s2"):
+        own = sorted((i for i, *_, s in rows if s == source), key=ratio)
+        whole = int(found[own[0]]["target"] // found[own[0]]["source_size"])
+        wanted, before, expected = found[own[0]]["target"] - whole * found[own[0]]["source_size"], 0, set()
+        for i in own:
+            if before + found[i]["size"] / 2 < wanted:
+                expected.add(i)
+            before += found[i]["size"]
+        taken = {i for i in own if found[i]["copies"] > whole}
+        # One document may change sides to meet the target.
+        assert len(taken ^ expected) <= 1
+        sizes += [(found[i]["size"], i in taken) for i in own if 0 < len(taken) < len(own)]
+    mean = lambda side: np.mean([size for size, taken in sizes if taken == side])
+    assert mean(True) > mean(False)
+
+
 def test_mix_of_odd_rows(spark):
     found = mix_sources(odd_documents(spark))
     assert sorted(r["size"] for r in found.collect()) == sorted(len(re.findall("[^\x20\x09-\x0D]+", r[1] or "")) for r in odd_rows())

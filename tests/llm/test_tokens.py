@@ -94,9 +94,10 @@ def test_packing_places_every_id_once(spark, library):
 def test_boundaries_survive_coding(steps, at):
     numbers = np.cumsum(steps).astype(np.int64)
     coded = EliasFano(EliasFano.encode(numbers))
-    assert coded.values().tolist() == numbers.tolist()
-    if at < len(numbers):
-        assert coded.select(at) == numbers[at]
+    assert coded.select(np.arange(len(numbers))).tolist() == numbers.tolist()
+    some = np.arange(at % 7, len(numbers), 1 + at)
+    assert coded.select(some).tolist() == numbers[some].tolist()
+    assert coded.first_at_least(3 * at) == np.searchsorted(numbers, 3 * at)
 
 
 def test_boundaries_take_little_space():
@@ -113,5 +114,8 @@ def test_token_store_round_trip(spark, library, tmp_path):
     assert [r["start"] for r in found] == np.cumsum([0] + [len(r["ids"]) // 4 for r in found])[:-1].tolist()
     stored = sorted((r["doc_id"] is None, r["doc_id"] or 0, r["ids"]) for r in found)
     assert stored == sorted((r[0] is None, r[0] or 0, np.array(ids(library[WORDS], r[1]) + [2], "<u4").tobytes()) for r in rows)
+    chosen = read_token_store(spark, str(tmp_path / "store"), [1, 7, 150, 999_999, -8]).collect()
+    assert sorted(map(tuple, chosen)) == sorted(tuple(r) for r in found if r["doc_id"] in (1, 7, 150, -8))
+    assert read_token_store(spark, str(tmp_path / "store"), []).count() == 0
     write_token_store(documents(spark, []), WORDS, str(tmp_path / "empty"))
     assert read_token_store(spark, str(tmp_path / "empty")).count() == 0
