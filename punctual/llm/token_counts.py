@@ -130,7 +130,18 @@ class PrefixCounter(dict):
         return length
 
     def _fitting_in(self, word: str, budget: int) -> int:
-        start = len(word) - 1
+        """The same for a part, which may hold special strings: whole they are one token, cut short ordinary text."""
+        start, end = 0, len(word)
+        for found in self.special.finditer(word):
+            tokens = self[word[start:found.end()]]
+            if tokens > budget:
+                end = found.end() - 1
+                break
+            start, budget = found.end(), budget - tokens
+        return start + self._fitting_in_plain(word[start:end], budget)
+
+    def _fitting_in_plain(self, word: str, budget: int) -> int:
+        start = len(word)
         if len(word) > KEPT_LENGTH:
             # The whole word's parts tell where to look; a cut can move their bounds by a contraction at most.
             done, at = 0, 0

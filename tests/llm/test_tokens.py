@@ -8,7 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -53,6 +53,7 @@ def test_counts_and_ids_equal_the_library(library, counter, encoder, text):
 
 @settings(max_examples=100, deadline=None)
 @given(TRICKY, st.integers(0, 12))
+@example(" <|endoftext|><|endoftext|>\n<|endoftext|>", 2)
 def test_longest_fitting_prefix(library, counter, text, budget):
     fitting = max(n for n in range(len(text) + 1) if len(ids(library[BYTES], text[:n])) <= budget)
     assert counter.fitting(text, budget) == fitting
