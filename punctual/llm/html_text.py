@@ -259,7 +259,8 @@ def extract_main_text(pages: DataFrame, field: MainTextField, column: str = "htm
     """``pages`` with the main text of each whole page as ``text`` and its length in code points as ``n_chars``.
 
     A null or empty page, or one without main text, gives an empty text.
-    Repeated rows are read each; columns of the new names are replaced.
+    Repeated rows are read each, columns of the new names are replaced, and no
+    pages give no rows.
     """
     @arrow_udf("string")
     def main_text(column: pa.Array) -> pa.Array:

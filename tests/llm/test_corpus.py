@@ -337,3 +337,12 @@ def test_pipeline_on_odd_rows(spark):
     assert counts[0] > counts[1] >= counts[2] > 30
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {r[0] for r in packed.select("doc_id").collect()} == {r[0] for r in docs.select("doc_id").collect()}
+
+
+def test_pipeline_keeps_columns_of_any_name_and_takes_empty_tables(spark):
+    docs = odd_documents(spark)
+    for table in (docs, docs.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            table = stage(spark, table, "")
+            assert table.columns == docs.columns
+    assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() == 0
