@@ -2,7 +2,11 @@
 
 Each stage takes the session, the documents its predecessor kept and the
 folder of the tables.  All but the last return documents with the columns they
-came with.
+came with, whatever their names.
+
+Documents without words, with a null or empty text, are in no language and go in
+the first stage.  Null ids and sources are kept as values of their own, repeated
+rows count as copies, and an empty table gives no sequences.
 """
 
 from __future__ import annotations
