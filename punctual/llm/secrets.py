@@ -59,7 +59,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     that are not always reported are kept only where at most ``live_owners``
     owners have the value.  A null text has no spans, a null owner or
     repository is not counted as one, repeated rows are reported each, other
-    columns are not read.
+    columns are not read, and no documents give no rows.
     """
     text = F.col("_text")
     scanned = docs.select(F.col("doc_id").cast("long"), F.col(owner).alias("owner"), F.col(repository).alias("repository"),

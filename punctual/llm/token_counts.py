@@ -170,7 +170,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int, text: str = "
     """``docs`` with n_bytes, n_tokens and over_limit (more than ``limit`` tokens) of each whole text.
 
     A null text counts as empty: no bytes, no tokens.  Repeated rows are
-    counted each; columns that already have one of the new names are replaced.
+    counted each, columns that already have one of the new names are replaced,
+    and no documents give no rows.
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 

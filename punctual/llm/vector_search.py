@@ -161,7 +161,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, fact
     precision, ties go to the smaller vec_id, and a query never finds its own
     id.  Vectors that are null, zero, or hold null or non-finite components
     take no part, nor do rows without an id.  Repeated rows count once.  Of
-    vectors of several lengths, each query meets those of its own.
+    vectors of several lengths, each query meets those of its own.  An empty
+    table on either side gives no rows.
     """
     def usable(table: DataFrame) -> DataFrame:
         embedding = F.col("embedding").cast("array<double>")
