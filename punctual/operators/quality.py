@@ -169,18 +169,18 @@ def late_arrivals_by_file(raw: DataFrame) -> DataFrame:
 def unknown_codes_report(raw: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
     """Carrier and airport codes of raw rows that match no lookup row, with counts.
 
-    Codes are counted first (one row per distinct code), then anti-joined
-    against the distinct lookup codes, so the join never sees raw rows.
+    Codes of all three columns are counted in one pass (one row per distinct
+    code), then anti-joined against the distinct lookup codes, so the join
+    never sees raw rows.
     """
-    def unknown(kind: str, column: str, lookup: DataFrame) -> DataFrame:
-        counts = raw.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        codes = lookup.select(F.col("code").alias("known")).filter(F.col("known").isNotNull()).distinct()
-        missing = counts.join(codes, F.col("value") == F.col("known"), "left_anti")
-        return missing.select(F.lit(kind).alias("kind"), "value", "rows")
-
-    return (unknown("carrier", "unique_carrier", carriers)
-            .unionByName(unknown("origin", "origin", airports))
-            .unionByName(unknown("dest", "dest", airports)))
+    code = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+    counts = (raw.select(F.explode(F.array(code("carrier", F.col("unique_carrier")), code("origin", F.col("origin")),
+                                           code("dest", F.col("dest")))).alias("code"))
+              .groupBy("code.kind", "code.value").agg(F.count(F.lit(1)).alias("rows")))
+    known = carriers.select(code("carrier", F.col("code")).alias("code"))
+    for kind in ("origin", "dest"):
+        known = known.unionByName(airports.select(code(kind, F.col("code")).alias("code")))
+    return counts.join(known.select("code.kind", "code.value").dropna().distinct(), ["kind", "value"], "left_anti")
 
 
 def cause_minutes_by_carrier(typed: DataFrame) -> DataFrame:

@@ -54,14 +54,14 @@ def quarantine_job(spark: SparkSession, tables_dir: str, out_path: str | None =
     feature rows of all clean raw rows.
     """
     path = out_path or store.new_path(spark, "quarantine")
-    # Tagging parses every field of a row; stored, it happens once for both tables.
-    tagged = store.stored(quality.quarantine_reasons(tables(spark, tables_dir).all_departures())
-                          .select("source_file", "line_no", "reasons", *FEATURE_TEXTS), "tagged-rows")
-    bad = tagged.filter(F.size("reasons") > 0).select("source_file", "line_no", "reasons")
-    bad.write.mode("overwrite").parquet(f"{path}/quarantined")
-    clean = tagged.filter(F.size("reasons") == 0)
-    store.write_feature_table(feature_rows(clean, calendar(spark), lineage=True), f"{path}/features")
-    return spark.read.schema(bad.schema).parquet(f"{path}/quarantined"), store.read_feature_table(spark, f"{path}/features")
+    # Tagging parses every field of a row; one write sets both kinds of rows apart.
+    tagged = quality.quarantine_reasons(tables(spark, tables_dir).all_departures()).select(
+        "source_file", "line_no", "reasons", *FEATURE_TEXTS, (F.size("reasons") > 0).alias("quarantined"))
+    tagged.write.mode("overwrite").partitionBy("quarantined").parquet(f"{path}/tagged")
+    rows = spark.read.schema(tagged.schema).parquet(f"{path}/tagged")
+    store.write_feature_table(feature_rows(rows.filter(~F.col("quarantined")), calendar(spark), lineage=True), f"{path}/features")
+    return (rows.filter("quarantined").select("source_file", "line_no", "reasons"),
+            store.read_feature_table(spark, f"{path}/features"))
 
 
 def validate_and_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
