@@ -30,7 +30,7 @@ from punctual.operators.calendar import holiday_calendar
 from punctual.operators.prepare import feature_rows
 from punctual.operators.quality import quarantine_reasons
 from punctual.schema import FEATURE_COLUMNS, RAW_SCHEMA
-from punctual.sources.feature_store import path_exists
+from punctual.sources.feature_store import FILE_COLUMNS, path_exists
 
 STREAM_SCHEMA = T.StructType(list(RAW_SCHEMA.fields) + [T.StructField("table", T.StringType(), True)])
 
@@ -43,7 +43,8 @@ def raw_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | Non
     return reader.parquet(landing_dir)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Process what has arrived and return."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -67,7 +68,7 @@ def _latest_per_key(spark: SparkSession, path: str, keys: list[str], columns: li
 def run_feature_ingest(spark: SparkSession, landing_dir: str, table_path: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Append the feature rows of newly arrived files to the feature table (exactly once)."""
     features = feature_rows(raw_stream(spark, landing_dir, files_per_batch), holiday_calendar(spark))
-    _run(features.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
+    run_available(features.writeStream.format("parquet").option("path", table_path).outputMode("append"), checkpoint)
 
 
 def read_ingested_features(spark: SparkSession, table_path: str) -> DataFrame:
@@ -83,7 +84,7 @@ def run_delay_rate_by_month(spark: SparkSession, landing_dir: str, out_path: str
     features = feature_rows(raw_stream(spark, landing_dir, files_per_batch), holiday_calendar(spark))
     counts = (features.filter(F.col("Month").isNotNull()).groupBy("Year", "Month")
               .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("Delayed") == 1).alias("delayed")))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path)), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path)), checkpoint)
 
 
 def read_delay_rate_by_month(spark: SparkSession, out_path: str) -> DataFrame:
@@ -96,7 +97,7 @@ def run_carrier_counts(spark: SparkSession, landing_dir: str, out_path: str, che
     features = feature_rows(raw_stream(spark, landing_dir, files_per_batch), holiday_calendar(spark))
     counts = (features.filter(F.col("Carrier").isNotNull()).groupBy("Carrier")
               .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col("Delayed") == 1).alias("delayed")))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path)), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out_path)), checkpoint)
 
 
 def read_carrier_having(spark: SparkSession, out_path: str, min_rows: int = 10) -> DataFrame:
@@ -106,27 +107,36 @@ def read_carrier_having(spark: SparkSession, out_path: str, min_rows: int = 10)
             .select("Carrier", "flights", "delayed", (F.col("delayed") / F.col("flights")).alias("rate")))
 
 
+def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    # With declared types, file names that look like numbers stay text.
+    return spark.read.schema(T.StructType(STREAM_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
+
+
 def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Pass each delivered line (table, source_file, line_no) once, whenever its repeats arrive.
 
     New rows are compared with the lines already stored, so no state grows
-    with the stream.  A batch replayed after a restart ignores and replaces
+    with the stream.  Lines are stored by file, and only those of the batch's
+    own files are read.  A batch replayed after a restart ignores and replaces
     its own earlier output.
     """
-    keys = ["table", "source_file", "line_no"]
+    keys = FILE_COLUMNS + ["line_no"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(keys)
         if path_exists(spark, out_path):
-            earlier = spark.read.parquet(out_path).filter(F.col("batch_id") < batch_id)
+            names = batch.select("source_file").distinct().collect()
+            earlier = _stored_lines(spark, out_path).filter((F.col("batch_id") < batch_id) & F.col("source_file").isin([n[0] for n in names]))
             rows = rows.join(earlier.select(*keys), keys, "left_anti")
-        rows.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
+        # One task writes one file's lines, or a part of them where they are many.
+        (rows.hint("rebalance", *FILE_COLUMNS).write.mode("overwrite").partitionBy(*FILE_COLUMNS)
+         .parquet(os.path.join(out_path, f"batch_id={batch_id}")))
 
-    _run(raw_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write), checkpoint)
+    run_available(raw_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write), checkpoint)
 
 
 def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select("table", "source_file", "line_no", "dep_delay", "cancelled")
+    return _stored_lines(spark, out_path).select("table", "source_file", "line_no", "dep_delay", "cancelled")
 
 
 def run_quarantine(spark: SparkSession, landing_dir: str, quarantine_path: str, features_path: str,
@@ -147,7 +157,7 @@ def run_quarantine(spark: SparkSession, landing_dir: str, quarantine_path: str,
         clean.write.mode("overwrite").parquet(os.path.join(features_path, f"batch_id={batch_id}"))
         batch.unpersist()
 
-    _run(tagged.writeStream.foreachBatch(write), checkpoint)
+    run_available(tagged.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
@@ -169,9 +179,9 @@ def run_daily_counts(spark: SparkSession, landing_dir: str, out_path: str, arriv
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
     arrived = raw_stream(spark, landing_dir, files_per_batch).select("source_file").dropDuplicates(["source_file"])
-    _run(arrived.writeStream.format("parquet").option("path", arrivals_path).outputMode("append"),
+    run_available(arrived.writeStream.format("parquet").option("path", arrivals_path).outputMode("append"),
          checkpoint + "_arrivals")
 
 
@@ -209,4 +219,4 @@ def run_scoring(spark: SparkSession, landing_dir: str, model, out_path: str, che
     out = (scored
            .select("source_file", "line_no", "Year", "Month", "Day", "Carrier", "Origin", "Dest", "Delayed",
                    p.alias("probability"), (p > 0.5).cast("double").alias("prediction")))
-    _run(out.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
+    run_available(out.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
