@@ -12,8 +12,11 @@ relaxes this: above one, sides are skipped sooner and a few neighbours may be
 missed; at one the search is exact.  Only bands of vectors of about one length
 are searched with a factor above one.
 
-The candidates are dealt to shards of bounded size and the queries to blocks;
-each block meets each shard in one task, and the best of all shards are merged.
+The candidates are dealt to shards by their direction: each lies in the cell of
+the nearest of a few sampled pivots, and cells with many vectors are several
+shards.  A query first searches the cell it would lie in itself, then only
+those that may hold a nearer vector than its last one.  Where directions are
+spread evenly over many dimensions those are nearly all.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ from punctual.sources.feature_store import stored
 
 SHARD, QUERY_BLOCK, LEAF = 8_192, 4_096, 64
 
+# There are at most this many cells, and as many sampled vectors are read to make them.
+PIVOTS = 1_024
+
 # Lengths are about the same when the shorter is at least this share of the longer.
 ALIKE = 0.999
 
@@ -154,43 +160,129 @@ def _search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0) -> DataFrame:
+def _distances(directions: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * directions @ pivots.T, 0))
+
+
+def cells_to_search(pivots: np.ndarray, longest: np.ndarray, queries: np.ndarray, last: np.ndarray, factor: float = 1.0) -> np.ndarray:
+    """For each query and each pivot's cell, whether it may hold an inner product of at least ``last``.
+
+    Queries and pivots have length one; ``longest`` is the greatest length of
+    each cell's vectors, zero where it has none.
+    """
+    far, between = _distances(queries, pivots), _distances(pivots, pivots)
+    own = far.argmin(axis=1)
+    # The cell lies beyond the plane halfway between its pivot and the query's own; this is the distance to that plane.
+    least = (far ** 2 - far[np.arange(len(far)), own][:, None] ** 2) / (2 * np.maximum(between[own], 1e-6))
+    # A little slack, as distances are rounded.
+    least = np.clip(least * factor - 1e-6, 0, 2)
+    return (longest * np.maximum(1 - least ** 2 / 2, 0) * (1 + 1e-9) >= last[:, None]) & (longest > 0)
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray, rows: int) -> np.ndarray:
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return whole.flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+
+
+def _by_size(batches: Iterator[pa.RecordBatch], rows: int = 1_024) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """Small batches whose vectors all have one number of components, with that number and the vectors."""
+    for batch in batches:
+        sizes = batch["size"].to_numpy()
+        for size in np.unique(sizes):
+            alike = batch.filter(pa.array(sizes == size))
+            for at in range(0, alike.num_rows, rows):
+                part = alike.slice(at, rows)
+                yield int(size), part, _matrix(part["embedding"], part.num_rows)
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / _lengths(vectors)[:, None]
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0, shard: int = SHARD) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest of ``vectors`` found for each of ``queries``.
 
     Both tables have (vec_id, embedding); score is the inner product in double
     precision, ties go to the smaller vec_id, and a query never finds its own
     id.  Vectors that are null, zero, or hold null or non-finite components
     take no part, nor do rows without an id.  Repeated rows count once.  Of
-    vectors of several lengths, each query meets those of its own.  An empty
-    table on either side gives no rows.
+    vectors of several sizes, each query meets those of its own.  An empty
+    table on either side gives no rows.  A shard has about ``shard`` vectors.
     """
     def usable(table: DataFrame) -> DataFrame:
         embedding = F.col("embedding").cast("array<double>")
         finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
         return (table.select(F.col("vec_id").cast("long"), embedding.alias("embedding"))
-                .filter(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0)).distinct()
-                .withColumn("length", F.size("embedding")))
-
-    vectors, queries = stored(usable(vectors), "search-vectors"), stored(usable(queries), "search-queries")
-    shards, blocks = (max(1, -(-table.count() // size)) for table, size in ((vectors, SHARD), (queries, QUERY_BLOCK)))
-    own = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    held = vectors.select("length", own(shards).alias("shard"), every(blocks).alias("block"), "vec_id", "embedding")
-    asked = queries.select("length", every(shards).alias("shard"), own(blocks).alias("block"), "vec_id", "embedding")
-    place = ["length", "shard", "block"]
-
-    def matrix(table: pa.Table) -> np.ndarray:
-        flat = table["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return flat.reshape(table.num_rows, -1)
+                .filter(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0))
+                .withColumn("size", F.size("embedding")))
+
+    wanted = min(PIVOTS, -(-vectors.count() // shard))
+    sample: dict[int, list] = {}
+    if wanted > 1:
+        for row in usable(vectors).orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).collect():
+            sample.setdefault(row["size"], []).append(row["embedding"])
+    pivots = {size: _directions(np.array(rows)) for size, rows in sample.items()}
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for size, batch, points in _by_size(batches):
+            # Sizes that the sample lacks are rare and share a cell.
+            cell = _distances(_directions(points), pivots[size]).argmin(axis=1) if size in pivots else np.zeros(len(points), int)
+            length = _lengths(points)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.int32()), pa.array(length)],
+                                             [*batch.schema.names, "cell", "length"])
+
+    columns = "vec_id long, embedding array<double>, size int, cell int, length double"
+    held, asked = (stored(usable(table).distinct().mapInArrow(place, columns), name)
+                   for table, name in ((vectors, "search-vectors"), (queries, "search-queries")))
+    # One row for each cell, so at most PIVOTS for vectors of one size.
+    filled = stored(held.groupBy("size", "cell").agg(F.ceil(F.count("*") / shard).cast("int").alias("shards"),
+                                                     F.max("length").alias("longest")), "search-cells")
 
     def search(candidates: pa.Table, asking: pa.Table) -> pa.Table:
         if not candidates.num_rows or not asking.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        found = _search_shard(candidates["vec_id"].to_numpy(), matrix(candidates), asking["vec_id"].to_numpy(),
-                              matrix(asking), k, factor)
+        found = _search_shard(candidates["vec_id"].to_numpy(), _matrix(candidates["embedding"], candidates.num_rows),
+                              asking["vec_id"].to_numpy(), _matrix(asking["embedding"], asking.num_rows), k, factor)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    found = held.groupBy(*place).cogroup(asked.groupBy(*place)).applyInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+    def searched(asked: DataFrame) -> DataFrame:
+        """What queries find in the cell they are given with; each block of a cell's queries meets each of its shards in one task."""
+        blocks = asked.groupBy("size", "cell").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks"))
+        met = F.broadcast(filled.join(blocks, ["size", "cell"]))
+        own = lambda count: F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
+        every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+        place = ["size", "cell", "shard", "block"]
+        rows = lambda table, shard, block: table.join(met, ["size", "cell"]).select(
+            "size", "cell", "vec_id", "embedding", shard.alias("shard"), "blocks").select("*", block.alias("block")).drop("blocks")
+        left, right = rows(held.drop("length"), own("shards"), every("blocks")), rows(asked, every("shards"), own("blocks"))
+        return left.groupBy(*place).cogroup(right.groupBy(*place)).applyInArrow(search, "query_id long, vec_id long, score double")
+
+    near = best(searched(asked))
+    if pivots:
+        near = stored(near, "search-nearest")
+        longest = {size: np.zeros(len(own)) for size, own in pivots.items()}
+        for row in filled.collect():
+            if row["size"] in longest:
+                longest[row["size"]][row["cell"]] = row["longest"]
+
+        def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for size, batch, points in _by_size(batches):
+                if size not in pivots:
+                    continue
+                lengths = batch["length"].to_numpy()
+                last = batch["last"].to_numpy(zero_copy_only=False) / lengths
+                worth = cells_to_search(pivots[size], longest[size], points / lengths[:, None], np.where(np.isnan(last), -np.inf, last), factor)
+                worth[np.arange(len(points)), batch["cell"].to_numpy()] = False
+                yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["embedding"], batch["size"],
+                                                  pa.array([np.flatnonzero(row) for row in worth], pa.list_(pa.int32()))],
+                                                 ["vec_id", "embedding", "size", "cells"])
+
+        last = near.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("last"))
+        further = stored(asked.join(last, "vec_id", "left").mapInArrow(
+            others, "vec_id long, embedding array<double>, size int, cells array<int>"), "search-further")
+        near = best(near.drop("rank").unionByName(searched(further.withColumn("cell", F.explode("cells")).drop("cells"))))
+    return near.select("query_id", "rank", "vec_id", "score")

@@ -17,7 +17,7 @@ from punctual.llm.html_text import _place_features, _text_features, extract_main
 from punctual.llm.labelled_pages import labelled_pages
 from punctual.llm.mixing import mix_sources, source_targets
 from punctual.llm.secrets import find_secrets, joined_spans
-from punctual.llm.vector_search import VantagePointTree, nearest_neighbours
+from punctual.llm.vector_search import VantagePointTree, cells_to_search, nearest_neighbours
 from tests.llm.rows import documents, odd_documents, odd_rows, prose, values
 
 # All credentials here are made up for the test.
@@ -284,14 +284,15 @@ def nearest_by_hand(ids: np.ndarray, points: np.ndarray, at: int, k: int) -> lis
     return [int(ids[i]) for i in np.lexsort([ids, -scores]) if i != at][:k]
 
 
-def test_search_is_exact_at_factor_one(spark):
+@pytest.mark.parametrize("shard", [8_192, 60])
+def test_search_is_exact_at_factor_one(spark, shard):
     draw = np.random.default_rng(5)
     points = (draw.normal(size=(900, 12)) * draw.uniform(0.2, 3, (900, 1))).astype(np.float32)
     points[100:160] = points[7]  # many equal vectors, so ties abound
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
     table = vectors(spark, rows + rows[:5])
     found: dict[int, list] = {}
-    for r in sorted(nearest_neighbours(table, table.filter("vec_id % 20 = 0"), k=20).collect(), key=lambda r: r["rank"]):
+    for r in sorted(nearest_neighbours(table, table.filter("vec_id % 20 = 0"), k=20, shard=shard).collect(), key=lambda r: r["rank"]):
         found.setdefault(r["query_id"], []).append(r["vec_id"])
     assert found == {i: nearest_by_hand(np.arange(900), points.astype(float), i, 20) for i in range(0, 900, 20)}
 
@@ -304,6 +305,19 @@ def test_relaxed_search_keeps_nine_of_ten():
     assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(exact, relaxed)]) >= 0.9
 
 
+def test_queries_search_few_cells_of_grouped_vectors():
+    draw = np.random.default_rng(8)
+    points = draw.normal(size=(64, 32)).repeat(100, axis=0) + draw.normal(size=(6400, 32)) * 0.1
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    pivots = points[draw.choice(len(points), 32, replace=False)]
+    places, products = (points @ pivots.T).argmax(axis=1), points[::50] @ points.T
+    last = np.sort(products, axis=1)[:, -20]
+    worth = cells_to_search(pivots, np.ones(32), points[::50], last)
+    assert len(set(places)) > 24 and worth.mean() < 0.2
+    # No cell with one of the nearest is left out.
+    assert all(worth[i, places[products[i] >= last[i]]].all() for i in range(len(worth)))
+
+
 @pytest.mark.parametrize("lengths", ["one long", "one tiny", "varied"])
 def test_relaxed_search_of_unequal_lengths(spark, lengths):
     draw = np.random.default_rng(7)
@@ -323,6 +337,7 @@ def test_search_leaves_out_unusable_vectors(spark):
             (7, [float("inf"), 1.0]), (None, [1.0, 1.0]), (8, [2.0]), (9, [])]
     table = vectors(spark, rows)
     assert values(nearest_neighbours(table, table), "query_id", "rank", "vec_id", "score") == [(1, 1, 2, 0.5), (2, 1, 1, 0.5)]
+    assert values(nearest_neighbours(table, table, shard=1), "query_id", "rank", "vec_id", "score") == [(1, 1, 2, 0.5), (2, 1, 1, 0.5)]
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
