@@ -33,8 +33,8 @@ WORDS = 5
 BANDS, ROWS = 40, 5
 PLACES = BANDS * ROWS
 
-# Shingles of the documents that are held together as one block of a search.
-BLOCK_SHINGLES = 100_000
+# Shingles, and documents, that are held together as one block of a search.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 100_000, 1_000
 
 # An odd number without pattern in its bits.
 _BASE = 0x9E3779B97F4A7C15
@@ -192,7 +192,8 @@ def _confirmed(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     dealt out: held sets in blocks, those that ask in as many parts as needed,
     each block meeting each part in one place.
     """
-    parts = lambda role: F.ceil(F.sum(F.when(F.col(role), F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES).cast("int")
+    parts = lambda role: F.ceil(F.greatest(F.sum(F.when(F.col(role), F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES,
+                                           F.count_if(role) / BLOCK_DOCUMENTS)).cast("int")
     sizes = members.groupBy("group").agg(parts("held").alias("blocks"), parts("asks").alias("askers"))
     spread = members.join(sizes, "group").filter("blocks > 0 AND askers > 0")
     own = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
