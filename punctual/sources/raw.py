@@ -41,7 +41,8 @@ def read_departures_csv(spark: SparkSession, paths: str | list[str]) -> DataFram
     # A null value that no text has: else a quoted empty text would count as null, too.
     options = {"mode": "PERMISSIVE", "nullValue": "\0", "quote": '"', "escape": '"', "lineSep": "\n"}
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA[: len(RAW_SOURCE_COLUMNS) + 1])
-    rows = records.withColumn("fields", F.from_csv("record", fields, options))
+    # Exploded, a record is parsed once; as a plain column each use of a field, filters included, would parse it again.
+    rows = records.withColumn("fields", F.explode(F.array(F.from_csv("record", fields, options))))
     return rows.select(*(F.col("fields")[c].alias(c) if c not in rows.columns else c for c in RAW_COLUMNS),
                        *(["table"] if "table" in rows.columns else []))
 

@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from punctual.operators.prepare import kept_raw_rows
 from punctual.schema import RAW_SOURCE_COLUMNS
 from punctual.sources.csv_records import csv_records
 from punctual.sources.raw import read_departures_csv
@@ -58,3 +59,9 @@ def test_odd_files(spark, tmp_path):
     (folder / "blank_lines.csv").write_text("year\n\n2015,1\n\n\n2016,\"\n\"\n")
     rows = read_departures_csv(spark, str(folder)).collect()
     assert sorted((r["line_no"], r["year"], r["month"], r["origin"]) for r in rows) == [(2, "2015", "1", None), (3, "2016", "\n", None)]
+
+
+def test_filters_on_fields_do_not_parse_records_again(spark, tmp_path, capsys):
+    written(tmp_path / "csv" / "part.csv", [["14.00"] * 29 + [""]])
+    kept_raw_rows(read_departures_csv(spark, str(tmp_path / "csv"))).explain()
+    assert capsys.readouterr().out.count("from_csv(") == 1
