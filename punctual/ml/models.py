@@ -33,6 +33,11 @@ def steady(rows: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
     return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
+def dealt(rows: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
+    """The rows in partitions of bounded size, for fits that hold them unpacked: files pack millions of rows into a few megabytes."""
+    return rows.repartition(max(1, -(-rows.count() // rows_per_partition)))
+
+
 def probability_of_delay(col: str = "probability") -> F.Column:
     """Probability of class 1 from an ML probability vector."""
     return vector_to_array(col)[1]

@@ -93,17 +93,17 @@ def encoded_categorical_classifier(spark: SparkSession, tables_dir: str) -> Data
     test = frame.filter(F.col("Year") == 2016)
     weights = {r["Delayed"]: r["weight"] for r in class_weights(frame, 2015).collect()}
     total = train.count()
+    train = models.dealt(train.select("Delayed", *idx))
     weight = F.lit(1.0)
     for label, value in weights.items():
         weight = F.when(F.col("Delayed") == label, F.lit(value)).otherwise(weight)
     encoder = OneHotEncoder(inputCols=idx, outputCols=[f"{c}_v" for c in cats], dropLast=False, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features")
     enc_model = encoder.fit(train)
-    train_v = assembler.transform(enc_model.transform(train)).withColumn("w", weight).cache()
+    train_v = assembler.transform(enc_model.transform(train)).select("features", "Delayed", weight.alias("w"))
     lr = LogisticRegression(featuresCol="features", labelCol="Delayed", weightCol="w",
                             regParam=1.0 / max(total, 1), elasticNetParam=0.0, maxIter=200)
     model = lr.fit(train_v)
-    train_v.unpersist()
     scored = model.transform(assembler.transform(enc_model.transform(test)))
     scored = scored.withColumn("prediction", (models.probability_of_delay() >= 0.5).cast("double"))
     return models.classification_report(models.confusion_matrix(scored))

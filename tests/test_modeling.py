@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from punctual.ml.models import encoded_forest, numeric_forest
+from punctual.ml.models import dealt, encoded_forest, numeric_forest
 from punctual.operators.split import split_70_30
 from punctual.plans import modeling as mq
 from punctual.plans import reports as rq
@@ -204,3 +204,9 @@ def test_metrics_of_a_rule_predictor_match_sql_and_spark_evaluator(spark, medium
     p, r = rep["binary"].precision, rep["binary"].recall
     assert rep["binary"].f1 == pytest.approx(2 * p * r / (p + r))
     scored.unpersist()
+
+
+def test_rows_packed_in_one_file_are_fitted_in_bounded_partitions(spark, tmp_path):
+    spark.range(10_000).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    sizes = dealt(spark.read.parquet(str(tmp_path / "rows")), 1_000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 10 and max(r["count"] for r in sizes) <= 1_100
