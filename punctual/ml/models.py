@@ -5,7 +5,8 @@
 * the exploration's year-split models on six numeric features: logistic
   regression with balanced class weights and a fifty-tree forest.
 
-Training data is cached for the iterative fit and released afterwards.
+Forests cache their training rows and release them afterwards; the logistic
+regression keeps its own blocks of rows while it is fitted.
 Metrics come from the confusion counts, computed in one aggregation.
 """
 
@@ -150,17 +151,16 @@ def balanced_logistic_regression(features: DataFrame, train_year: int = 2015, te
     """
     weights = {r["Delayed"]: r["weight"] for r in class_weights(features, train_year).collect()}
     train, test = _year_split_rows(features, train_year, test_year)
-    train = train.cache()
     weight = F.lit(1.0)
     for label, value in weights.items():
         weight = F.when(F.col("Delayed") == label, F.lit(value)).otherwise(weight)
     n = train.agg(F.sum(weight)).first()[0]
-    cached, train = train, train.withColumn("w", weight)
+    assembler = VectorAssembler(inputCols=EXPLORATION_FEATURES, outputCol="features")
+    train = assembler.transform(dealt(train.select(*EXPLORATION_FEATURES, "Delayed"))).select("features", "Delayed", weight.alias("w"))
     lr = LogisticRegression(featuresCol="features", labelCol="Delayed", weightCol="w",
                             regParam=1.0 / (inverse_regularisation * n), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)
     model = lr.fit(train)
-    cached.unpersist()
     return YearSplitRun(_scored_columns(model.transform(test), at_half_is_delay=True))
 
 
