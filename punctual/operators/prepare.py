@@ -25,6 +25,9 @@ from punctual.schema import (
 
 LINEAGE_COLUMNS = ["source_file", "line_no"]
 
+# The typed columns that feature rows are made from; Cancelled only decides which rows are kept.
+FEATURE_SOURCES = ["Year", "DepDelay", "Month", "Day", "Dow", "CRSDepTime", "Distance", "Carrier", "Origin", "Dest"]
+
 
 def typed_columns(df: DataFrame, names: list[str] = TYPED_COLUMNS) -> list:
     """Typed expressions for the raw source fields, named as the analysis does."""
@@ -72,8 +75,7 @@ def feature_rows(raw: DataFrame, calendar: DataFrame | None, threshold: float =
     anything.  ``lineage`` keeps source_file and line_no; ``extra`` keeps
     further typed columns (for example TaxiOut) for reports on the same rows.
     """
-    typed_names = ["Year", "DepDelay", "Month", "Day", "Dow", "CRSDepTime", "Distance",
-                   "Carrier", "Origin", "Dest"] + [c for c in (extra or []) if c in TYPED_COLUMNS]
+    typed_names = FEATURE_SOURCES + [c for c in (extra or []) if c in TYPED_COLUMNS]
     typed = kept_raw_rows(raw).select(*typed_columns(raw, typed_names), *LINEAGE_COLUMNS,
                                       *[c for c in (extra or []) if c in raw.columns and c not in TYPED_COLUMNS])
     feats = typed.select(

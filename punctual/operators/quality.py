@@ -11,11 +11,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from punctual.functions import flight_date, is_present, number_text, parse_double, parse_int
+from punctual.functions import flight_date, is_present, parse_double, parse_int
 from punctual.schema import CAUSE_COLUMNS, DOUBLE_COLUMNS, NUMERIC_COLUMNS, RAW_SOURCE_COLUMNS, TYPED_COLUMNS
 
 RAW_NAME = dict(zip(TYPED_COLUMNS, RAW_SOURCE_COLUMNS))
 
+NUMBER_OR_BLANK = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)?\s*$"
+
 # Quarantine reasons, as written into the ``reasons`` array.
 REASONS = ["bad_cancelled", "bad_date", "bad_number", "bad_time", "no_delay", "outside_calendar"]
 
@@ -45,39 +47,31 @@ def quarantine_reasons(raw: DataFrame, start: dt.date = dt.date(2015, 1, 1),
                        end: dt.date = dt.date(2016, 12, 31)) -> DataFrame:
     """Raw rows with a ``reasons`` array (distinct reasons in ascending text order, maybe empty).
 
-    Each numeric field's text is matched once, into its own column; the
-    typed values and the reasons are then cheap expressions over those
-    columns.  The helper columns are dropped from the result.
+    All numeric fields are matched in one array: written out one by one they
+    make a method too long for Java to compile.  Typed values used by several
+    rules are columns of their own, dropped from the result.
     """
-    helpers = [number_text(RAW_NAME[n]).alias(f"_t_{n}") for n in NUMERIC_COLUMNS]
-    staged = raw.select("*", *helpers)
-
-    def typed(name: str):
-        value = F.col(f"_t_{name}").try_cast("double")
-        return value if name in DOUBLE_COLUMNS else value.try_cast("int")
-
-    bad_number = F.lit(False)
-    for name in NUMERIC_COLUMNS:
-        text = F.col(RAW_NAME[name])
-        bad_number = bad_number | (F.col(f"_t_{name}").isNull() & text.isNotNull() & ~text.rlike(r"^\s*$"))
+    texts = F.array(*[RAW_NAME[n] for n in NUMERIC_COLUMNS])
+    helpers = {"_bad_number": F.exists(texts, lambda text: ~text.rlike(NUMBER_OR_BLANK)),
+               **{f"_t_{n}": _typed(n) for n in ["Year", "Month", "Day", "CRSDepTime", "Cancelled", "DepDelay"]}}
+    staged = raw.withColumns(helpers)
+    typed = lambda name: F.col(f"_t_{name}")
     day = flight_date(typed("Year"), typed("Month"), typed("Day"))
     hhmm = typed("CRSDepTime")
     bad_time = hhmm.isNotNull() & ~(hhmm.between(0, 2400) & (F.pmod(hhmm, F.lit(100.0)) < 60))
     cancelled = typed("Cancelled")
     # In ascending text order, so the list needs no sort; an unmet rule
-    # leaves an empty marker that is removed, which keeps the expression
-    # inside whole-stage code generation (array_compact and array_sort with
-    # a comparator are lambda functions and are not compiled).
+    # leaves an empty marker that is removed.
     tags = [
         F.when(F.coalesce(~cancelled.isin(0, 1), F.lit(True)), F.lit("bad_cancelled")),
         F.when(day.isNull(), F.lit("bad_date")),
-        F.when(bad_number, F.lit("bad_number")),
+        F.when(F.col("_bad_number"), F.lit("bad_number")),
         F.when(bad_time, F.lit("bad_time")),
         F.when(typed("DepDelay").isNull(), F.lit("no_delay")),
         F.when(day.isNotNull() & ~day.between(F.lit(start), F.lit(end)), F.lit("outside_calendar")),
     ]
     reasons = F.array_remove(F.array(*[t.otherwise(F.lit("")) for t in tags]), "")
-    return staged.withColumn("reasons", reasons).drop(*[f"_t_{n}" for n in NUMERIC_COLUMNS])
+    return staged.withColumn("reasons", reasons).drop(*helpers)
 
 
 def validate_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 
 from punctual.functions import flight_date
 from punctual.operators.calendar import holiday_calendar
-from punctual.operators.prepare import feature_rows
-from punctual.operators.quality import quarantine_reasons
+from punctual.operators.prepare import FEATURE_SOURCES, feature_rows
+from punctual.operators.quality import RAW_NAME, quarantine_reasons
 from punctual.schema import FEATURE_COLUMNS, RAW_SCHEMA
 from punctual.sources.feature_store import FILE_COLUMNS, path_exists
 
@@ -146,7 +146,9 @@ def run_quarantine(spark: SparkSession, landing_dir: str, quarantine_path: str,
     Both tables are written per batch id, so a batch replayed after a
     restart replaces its own earlier output.
     """
-    tagged = quarantine_reasons(raw_stream(spark, landing_dir, files_per_batch))
+    # Only what the two tables need is kept while both are written.
+    needed = [RAW_NAME[c] for c in [*FEATURE_SOURCES, "Cancelled"]]
+    tagged = quarantine_reasons(raw_stream(spark, landing_dir, files_per_batch)).select("source_file", "line_no", "reasons", *needed)
     calendar = holiday_calendar(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
