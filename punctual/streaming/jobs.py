@@ -112,7 +112,8 @@ def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(T.StructType(STREAM_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
 
 
-def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str, files_per_batch: int | None = None) -> None:
+def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str, files_per_batch: int | None = None,
+              part_lines: int = 500_000) -> None:
     """Pass each delivered line (table, source_file, line_no) once, whenever its repeats arrive.
 
     New rows are compared with the lines already stored, so no state grows
@@ -123,14 +124,14 @@ def run_dedup(spark: SparkSession, landing_dir: str, out_path: str, checkpoint:
     keys = FILE_COLUMNS + ["line_no"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(keys)
+        # Dealt once, by parts of files: repeats meet there, and one task writes one file's lines, or a part of them where they are many.
+        part = F.floor(F.col("line_no") / part_lines).alias("part")
+        rows = batch.select("*", part).repartition(*FILE_COLUMNS, "part").dropDuplicates([*keys, "part"]).drop("part")
         if path_exists(spark, out_path):
             names = batch.select("source_file").distinct().collect()
             earlier = _stored_lines(spark, out_path).filter((F.col("batch_id") < batch_id) & F.col("source_file").isin([n[0] for n in names]))
             rows = rows.join(earlier.select(*keys), keys, "left_anti")
-        # One task writes one file's lines, or a part of them where they are many.
-        (rows.hint("rebalance", *FILE_COLUMNS).write.mode("overwrite").partitionBy(*FILE_COLUMNS)
-         .parquet(os.path.join(out_path, f"batch_id={batch_id}")))
+        rows.write.mode("overwrite").partitionBy(*FILE_COLUMNS).parquet(os.path.join(out_path, f"batch_id={batch_id}"))
 
     run_available(raw_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(write), checkpoint)
 
