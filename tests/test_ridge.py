@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from punctual.ml.ridge import CATEGORIES
+from punctual.ml.ridge import CATEGORIES, CONSTANT, pair_counts
 from punctual.plans.features import PREPARE_FEATURES_SQL
 from punctual.sources.raw import DepartureTables
 from punctual.streaming.learning import TEST_STARTS, read_ridge_report, run_ridge_learning
@@ -62,3 +65,17 @@ def test_splits_without_training_or_test_rows(spark, small_dir, tmp_path):
         run_ridge_learning(spark, landing, learned, later, progress, starts=starts)
         for row in read_ridge_report(spark, learned, later, starts=starts).collect():
             assert 0 in (row["train_rows"], row["test_rows"]) and tuple(row[3:]) == (None, None, None)
+
+
+def test_pairs_are_added_up_before_they_are_shuffled(spark):
+    rows = [(i % 3, float(i % 2), *(None if (i + c) % 5 == 0 else f"{name}={i % (c + 2)}" for c, name in enumerate(CATEGORIES))) for i in range(200)]
+    wanted, late = Counter(), Counter()
+    for period, delayed, *terms in rows:
+        for a, b in [(CONSTANT, CONSTANT), *combinations([CONSTANT, *terms], 2)]:
+            if a is not None and b is not None:
+                wanted[period, a, b] += 1
+                late[period, a, b] += delayed
+    terms = spark.createDataFrame(rows, "period int, Delayed double, " + ", ".join(f"{name} string" for name in CATEGORIES)).repartition(3)
+    counts = pair_counts(terms, most_pending=100)
+    assert sorted(map(tuple, counts.collect())) == sorted((*pair, n, late[pair]) for pair, n in wanted.items())
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
