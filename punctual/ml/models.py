@@ -15,12 +15,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctual.ml.forest import Forest, ForestLearner
 from punctual.operators.encode import one_hot_stages, with_string_levels
 from punctual.operators.split import class_weights, split_70_30
 from punctual.schema import CATEGORICAL_COLUMNS, EXPLORATION_FEATURES, NUMERIC_FEATURE_COLUMNS
@@ -166,20 +167,14 @@ def balanced_logistic_regression(features: DataFrame, train_year: int = 2015, te
 
 def fit_numeric_forest(features: DataFrame, train_year: int = 2015, test_year: int = 2016, num_trees: int = 50,
                        max_depth: int = 10, least_rows: int = 10,
-                       seed: int = DEFAULT_SEED) -> tuple[RandomForestClassificationModel, DataFrame]:
-    """A forest on the six numeric features of the training year, and the test year's rows with their feature vector.
+                       seed: int = DEFAULT_SEED) -> tuple[Forest, DataFrame]:
+    """A forest on the six numeric features of the training year, and the test year's rows.
 
     No leaf has fewer than ``least_rows`` training rows, so that deep trees do not learn small tables by heart.
     """
     train, test = _year_split_rows(features, train_year, test_year)
-    train = train.drop("features")
-    assembler = VectorAssembler(inputCols=EXPLORATION_FEATURES, outputCol="features")
-    train = assembler.transform(steady(train)).cache()
-    forest = RandomForestClassifier(featuresCol="features", labelCol="Delayed", numTrees=num_trees,
-                                    maxDepth=max_depth, minInstancesPerNode=least_rows, seed=seed)
-    model = forest.fit(train)
-    train.unpersist()
-    return model, test
+    learner = ForestLearner([], EXPLORATION_FEATURES, trees=num_trees, depth=max_depth, least_rows=least_rows, seed=seed)
+    return learner.fit(train), test
 
 
 def numeric_forest(features: DataFrame, train_year: int = 2015, test_year: int = 2016, **settings: int) -> YearSplitRun:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from punctual.operators.ordering import with_position
 from punctual.sources.feature_store import stored
 
 
-def permutation_importance(model: Model, test: DataFrame, features: list[str], seed: int = DEFAULT_SEED) -> list[tuple]:
+def permutation_importance(model: Transformer, test: DataFrame, features: list[str], seed: int = DEFAULT_SEED) -> list[tuple]:
     """(feature, auc, shuffled_auc, loss) for each of ``features``; all None where the test rows lack a label.
 
     Rows are put in two random orders, and each row meets the one that has its
@@ -28,7 +27,7 @@ def permutation_importance(model: Model, test: DataFrame, features: list[str], s
     values = lambda shuffled: F.array(*(F.col("other" if at == shuffled else "own")[at] for at in places))
     versions = [F.struct(F.lit(i).alias("shuffled"), values(i).alias("values")) for i in range(-1, len(features))]
     asked = met.select("Delayed", F.explode(F.array(*versions)).alias("as")).select(
-        "Delayed", "as.shuffled", array_to_vector("as.values").alias("features"))
+        "Delayed", "as.shuffled", *[F.col("as.values")[at].alias(name) for at, name in enumerate(features)])
     scored = stored(model.transform(asked).select("shuffled", "Delayed", probability_of_delay().alias("probability")), "shuffled-scores")
     whole, *shuffled = [auc(scored.filter(F.col("shuffled") == i)) for i in range(-1, len(features))]
     return [(name, whole, area, None if whole is None else whole - area) for name, area in zip(features, shuffled)]
