@@ -5,8 +5,8 @@
 * the exploration's year-split models on six numeric features: logistic
   regression with balanced class weights and a fifty-tree forest.
 
-Forests cache their training rows and release them afterwards; the logistic
-regression keeps its own blocks of rows while it is fitted.
+Both fits keep their training rows packed while they run and release them
+afterwards.
 Metrics come from the confusion counts, computed in one aggregation.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -29,12 +29,6 @@ from punctual.schema import CATEGORICAL_COLUMNS, EXPLORATION_FEATURES, NUMERIC_F
 DEFAULT_SEED = 42
 
 
-def steady(rows: DataFrame, rows_per_partition: int = 100_000) -> DataFrame:
-    """The rows dealt and sorted by their values, so a seeded fit does not depend on how they were laid out."""
-    partitions = max(1, -(-rows.count() // rows_per_partition))
-    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
-
-
 def dealt(rows: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
     """The rows in partitions of bounded size, for fits that hold them unpacked: files pack millions of rows into a few megabytes."""
     return rows.repartition(max(1, -(-rows.count() // rows_per_partition)))
@@ -63,25 +57,22 @@ def encoded_forest(features_with_lineage: DataFrame, leaky: bool = True, num_tre
     The whole encoding is learned from training rows only; levels first met
     in test rows leave their block empty instead of failing.  With ``leaky``
     the departure delay itself is a feature (as in the original job), which
-    makes the label a threshold of an input.  ``feature_subset`` is Spark's
-    per-node feature sampling ('auto' = square root of the slot count for a
-    forest); with hundreds of one-hot slots it rarely offers the delay column
-    to a split, while 'all' lets every split see it.
+    makes the label a threshold of an input.  ``feature_subset``
+    says how many slots each split may choose from ('auto' = square root of
+    their number); with hundreds of one-hot slots it rarely offers the delay
+    column to a split, while 'all' lets every split see it.
     """
     numeric = list(NUMERIC_FEATURE_COLUMNS) if leaky else [c for c in NUMERIC_FEATURE_COLUMNS if c != "Delay"]
     rows = features_with_lineage.filter(F.col("Distance").isNotNull() & F.col("HDays").isNotNull())
     split = with_string_levels(split_70_30(rows, seed))
-    train = steady(split.filter(F.col("side") == "train").select(*CATEGORICAL_COLUMNS, *numeric, "Delayed")).cache()
+    train = split.filter(F.col("side") == "train").select(*CATEGORICAL_COLUMNS, *numeric, "Delayed")
     test = split.filter(F.col("side") == "test")
-    forest = RandomForestClassifier(labelCol="Delayed", featuresCol="features", numTrees=num_trees,
-                                    maxDepth=max_depth, maxBins=max_bins, impurity="gini", seed=seed,
-                                    featureSubsetStrategy=feature_subset)
+    forest = ForestLearner([f"{c}_idx" for c in CATEGORICAL_COLUMNS], numeric, trees=num_trees, depth=max_depth, bins=max_bins,
+                           all_features=feature_subset == "all", seed=seed)
     model = Pipeline(stages=one_hot_stages(CATEGORICAL_COLUMNS, numeric) + [forest]).fit(train)
-    train_rows = train.count()
-    train.unpersist()
     scored = model.transform(test).withColumn("p_delay", probability_of_delay())
     scored = scored.withColumn("prediction", (F.col("p_delay") > 0.5).cast("double"))
-    return ForestRun(model, train_rows, test, scored, numeric)
+    return ForestRun(model, model.stages[-1].train_rows, test, scored, numeric)
 
 
 def accuracy_summary(run: ForestRun, with_majority: bool = False) -> DataFrame:
@@ -112,7 +103,7 @@ def forest_slot_names(run: ForestRun) -> list[tuple[int, str, str | None]]:
 
 def feature_importances(run: ForestRun) -> list[tuple[int, str, str | None, float]]:
     """Importance of each slot of the fitted forest (zero where it never splits)."""
-    importances = run.model.stages[-1].featureImportances.toArray()
+    importances = run.model.stages[-1].importances
     return [(slot, col, level, float(importances[slot])) for slot, col, level in forest_slot_names(run)]
 
 
